@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.config import (DEFAULT_METRICS, HOURLY_METRICS, TUMBLING_1M_METRICS,
                                MetricsConfig)
@@ -13,6 +15,7 @@ from tickstream.operators.metadata import Dimension, load_metadata
 from tickstream.operators.trades import clean_trades, trade_rejects
 from tickstream.operators.windows import window_metrics
 from tickstream.session import run_folder
+from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sinks.tables import write_table
 from tickstream.sources import tables
 
@@ -98,3 +101,53 @@ def anomaly_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_metric_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window metrics encoded as the serving table's text cells under family m."""
     return encode_cells(enriched_metrics(spark, data_dir), DEFAULT_METRICS.family)
+
+
+def backfill(spark: SparkSession, records: DataFrame, dim: Dimension, table_path: str,
+             config: MetricsConfig = DEFAULT_METRICS, version: int = 0) -> DataFrame:
+    """Upsert the window metrics of every landed record into the serving table at
+    ``table_path`` as ``version`` and return the table read back.
+
+    The version's folder is overwritten, so rerunning the backfill leaves the table
+    unchanged; NULL metadata is not written, so earlier values survive.
+    """
+    metrics = enrich(window_metrics(clean_trades(records), config), dim.table, dim.rows)
+    table = VersionedTable(spark, table_path)
+    table.upsert(metrics, version)
+    return table.read()
+
+
+def metrics_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch backfill of a serving table from the whole landed log, idempotent on rerun."""
+    return backfill(spark, tables.trade_records(spark, data_dir),
+                    dimension_of(spark, data_dir), f"{run_folder(spark, 'backfill')}/serving")
+
+
+# Window configurations kept side by side; the row key holds no configuration, so each
+# one has its own serving table.
+CONFIGS = {"30s/10s": DEFAULT_METRICS, "3h/1h": HOURLY_METRICS}
+
+
+def multi_config_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute every configuration of ``CONFIGS`` in one job, each into its own serving
+    table, and return all tables read back with a ``config`` column.
+
+    The JSON is decoded once: the valid trades are persisted and shared by both
+    aggregations, then released.
+    """
+    folder = run_folder(spark, "multi_config")
+    trades = trades_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = dimension_of(spark, data_dir)
+    results = []
+    try:
+        for i, (name, config) in enumerate(CONFIGS.items()):
+            metrics = enrich(window_metrics(trades, config), dim.table, dim.rows)
+            table = VersionedTable(spark, f"{folder}/serving_{i}")
+            table.upsert(metrics, 0)
+            results.append(table.read().select(F.lit(name).alias("config"), "*"))
+    finally:
+        trades.unpersist()
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
