@@ -127,3 +127,15 @@ def serving_symbol_summary(current: DataFrame) -> DataFrame:
                  F.count_if(F.col("anomaly") == F.lit("true")).alias("anomalies"),
                  F.min(end).alias("first_end_ms"),
                  F.max(end).alias("last_end_ms")))
+
+
+def typed_snapshot(current: DataFrame) -> DataFrame:
+    """Snapshot columns from a typed serving table (window metrics per row key): the
+    window end as ``event_time``; cells other than the chart columns as text."""
+    as_text = ["trade_count", "min_price", "max_price", "price_range_pct", "anomaly"]
+    return current.select(
+        "row_key", "symbol", "window_end_ms",
+        millis_to_timestamp(F.col("window_end_ms")).alias("event_time"),
+        "avg_price", *[F.col(c).cast("string").alias(c) for c in as_text],
+        *[F.col(c) if c in current.columns else F.lit(None).cast("string").alias(c)
+          for c in ("asset_name", "risk_tier")])

@@ -66,3 +66,24 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, for jobs that run Python code on
+    executors. A zip of the package is added to the session once; an installed package
+    makes this a no-op in effect."""
+    import importlib.util
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(importlib.util.find_spec("tickstream").origin)
+    staging = tempfile.mkdtemp(prefix="tickstream-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tickstream"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tickstream")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,64 @@
+"""A file-backed key-value store that accepts puts, one Parquet file per connection.
+
+It stands in for a wide-column store behind ``PartitionPutWriter``: every put is one row
+``(row_key, put_ts, batch_id, cells)`` — the same form as an exported put history, so
+``serving_current`` reads it back directly. A connection writes
+``batch_id=B/part-P.parquet``; a replayed batch rewrites the same files.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
+
+PUT_SCHEMA = pa.schema([
+    ("row_key", pa.string()),
+    ("put_ts", pa.timestamp("us", tz="UTC")),
+    ("batch_id", pa.int64()),
+    ("cells", pa.map_(pa.string(), pa.string())),
+])
+
+
+class PutFileConnection:
+    """Buffers puts and writes them as row groups of one Parquet file."""
+
+    def __init__(self, path: str, batch_id: int, partition_id: int, flush_rows: int = 50_000):
+        filesystem, root = pafs.FileSystem.from_uri(path) if "://" in path else (
+            pafs.LocalFileSystem(), path)
+        folder = f"{root.rstrip('/')}/batch_id={batch_id}"
+        filesystem.create_dir(folder, recursive=True)
+        self._writer = pq.ParquetWriter(f"{folder}/part-{partition_id:05d}.parquet",
+                                        PUT_SCHEMA, filesystem=filesystem)
+        self._batch_id = batch_id
+        self._flush_rows = flush_rows
+        self._rows: list[tuple] = []
+
+    def put(self, row_key: str, cells: dict[str, str]) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        self._rows.append((row_key, now, self._batch_id, list(cells.items())))
+        if len(self._rows) >= self._flush_rows:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self._rows:
+            cols = list(zip(*self._rows))
+            self._writer.write_table(pa.table(
+                [pa.array(c, type=f.type) for c, f in zip(cols, PUT_SCHEMA)], schema=PUT_SCHEMA))
+            self._rows = []
+
+    def close(self) -> None:
+        self._flush()
+        self._writer.close()
+
+
+class PutFileStore:
+    """Connection factory for ``PartitionPutWriter``; picklable, opened on executors."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def __call__(self, batch_id: int, partition_id: int) -> PutFileConnection:
+        return PutFileConnection(self.path, batch_id, partition_id)
