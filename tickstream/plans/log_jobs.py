@@ -79,3 +79,23 @@ def subscription_url_job(spark: SparkSession, data_dir: str,
     """The combined-stream subscription address built from the symbol list."""
     return meta.subscription_url(meta.symbol_universe(tables.asset_lines(spark, data_dir)),
                                  prefix)
+
+
+def watermark_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trades whose windows were already closed by the watermark on arrival."""
+    from tickstream.operators.lateness import watermark_drops
+    return watermark_drops(tables.trade_records(spark, data_dir))
+
+
+def log_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the keyed records of the feed frames to the log and read them back.
+
+    Without a broker the records are landed as files in the log's form; with one,
+    ``tickstream.sinks.log.publish`` sends them to Kafka with the producer's settings.
+    """
+    from tickstream.operators.frames import ingest_frames, records_for_log
+    from tickstream.session import run_folder
+    from tickstream.sinks import log as log_sink
+    path = f"{run_folder(spark, 'log_publish')}/log"
+    log_sink.land(records_for_log(ingest_frames(tables.feed_frames(spark, data_dir))), path)
+    return spark.read.parquet(path)
