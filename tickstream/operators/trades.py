@@ -50,6 +50,7 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select(
         *keep,
         "value_is_null",
+        F.col("w").isNull().alias("no_json"),
         F.col("w.event_type").alias("event_type"),
         F.col("w.event_ms").alias("event_ms"),
         F.col("w.symbol").alias("symbol"),
@@ -93,10 +94,13 @@ def reject_reason() -> Column:
     """First failed check of a decoded record, NULL for a valid trade.
 
     A record flagged corrupt is either not one JSON object, or an object whose ``E`` is not
-    a JSON integer; only those few rows are re-parsed to tell the two apart.
+    a JSON integer; only those few rows are re-parsed to tell the two apart. Blank text
+    parses to nothing and is not an object.
     """
     text = F.col("value_text")
-    is_object = F.when(F.col("corrupt").isNull(), F.lit(True)).otherwise(_is_json_object(text))
+    is_object = (F.when(F.col("no_json"), F.lit(False))
+                 .when(F.col("corrupt").isNull(), F.lit(True))
+                 .otherwise(_is_json_object(text)))
     return (
         F.when(F.col("value_is_null"), F.lit("null_value"))
         .when(~is_object, F.lit("not_object"))
