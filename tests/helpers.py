@@ -49,3 +49,22 @@ def rows_equal(left, right, key):
             if c in rk[k] and not same(lk[k][c], rk[k][c]):
                 diffs.append((k, c, lk[k][c], rk[k][c]))
     return diffs
+
+
+def land_batches(spark, batches, source: str, staging: str, start: int = 0):
+    """Land each list of trade values as one Parquet file in ``source``, with increasing
+    modification times, so a file stream reads them as consecutive micro-batches."""
+    import glob
+    import os
+    import shutil
+    import time
+
+    os.makedirs(source, exist_ok=True)
+    base = time.time() - 10_000
+    for i, values in enumerate(batches, start=start):
+        out = f"{staging}/b{i}"
+        records(spark, values).coalesce(1).write.mode("overwrite").parquet(out)
+        (part,) = glob.glob(f"{out}/part-*.parquet")
+        dst = f"{source}/batch-{i:04d}.parquet"
+        shutil.copyfile(part, dst)
+        os.utime(dst, (base + i, base + i))

@@ -36,7 +36,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+        self.struct = spark.createDataFrame([], schema).schema
+        self.columns = self.struct.fieldNames()
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION}={int(version)}"
@@ -47,7 +48,8 @@ class VersionedTable:
         ``deleted`` is a constant or the name of a boolean column marking tombstones.
         Columns of the schema that ``rows`` lacks are written as NULL (not written).
         """
-        cols = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in self.columns]
+        cols = [F.col(f.name) if f.name in rows.columns
+                else F.lit(None).cast(f.dataType).alias(f.name) for f in self.struct.fields]
         flag = F.col(deleted) if isinstance(deleted, str) else F.lit(bool(deleted))
         (rows.select(*cols, flag.alias(DELETED))
          .write.mode("overwrite").parquet(self.version_path(version)))
