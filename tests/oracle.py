@@ -38,3 +38,8 @@ def normalize(v):
 
 def as_dicts(cols, rows):
     return [{c: normalize(v) for c, v in zip(cols, r)} for r in rows]
+
+
+def multiset(rows):
+    """Rows as a sorted list, for comparing results that have no key."""
+    return sorted(tuple((c, repr(r[c])) for c in sorted(r)) for r in rows)

@@ -9,7 +9,7 @@ from tickstream.plans import metrics_sql as msql
 from tickstream.plans import serving_sql as ssql
 
 from tests.helpers import rows_equal
-from tests.oracle import as_dicts, duck_rows
+from tests.oracle import as_dicts, duck_rows, multiset
 
 WINDOW_KEY = ["symbol", "window_end_ms"]
 
@@ -52,12 +52,6 @@ CASES = [
 ]
 
 
-def _multiset(rows):
-    def key(r):
-        return tuple((c, repr(r[c])) for c in sorted(r))
-    return sorted(key(r) for r in rows)
-
-
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql, key):
     df = job(spark, sf001)
@@ -67,6 +61,6 @@ def test_job_matches_reference_sql(spark, sf001, job, sql, key):
     assert set(cols) == set(df.columns)
     assert len(got) == len(want)
     if key is None:
-        assert _multiset(got) == _multiset(want)
+        assert multiset(got) == multiset(want)
     else:
         assert rows_equal(got, want, key) == []

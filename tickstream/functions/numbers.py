@@ -1,23 +1,31 @@
-"""Strict parsing of numbers carried as text."""
+"""Strict parsing of numbers carried as text.
+
+A number is a signed decimal or exponent number, or a signed NaN or Infinity, once the
+leading and trailing characters with code point 32 or below are removed. Java-style
+forms a plain cast would also take (``1d``, ``0x1p3``, ``inf``) are rejected. The checks
+avoid regular expressions: the text may hold only digits, sign, point and exponent
+characters, and the cast then decides whether their order forms a number.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters with code point 32 or below (space, tab, controls).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-# A signed decimal or exponent number, or NaN / Infinity, after trimming.
-_DECIMAL_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
-
-# An optionally signed integer in plain decimal, after trimming.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Characters with code point 32 or below: space, tab, line breaks and other controls.
+_EDGE_CONTROLS = "".join(chr(i) for i in range(33))
+_DECIMAL_CHARS = "0123456789+-.eE"
+_INTEGER_CHARS = "0123456789+-"
+_SPECIAL_DOUBLES = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
 def strip_controls(c: Column) -> Column:
     """Remove leading and trailing characters with code point 32 or below."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(_EDGE_CONTROLS))
+
+
+def _only(t: Column, chars: str) -> Column:
+    return F.translate(t, chars, "") == F.lit("")
 
 
 def parse_decimal(text: Column) -> Column:
@@ -26,10 +34,10 @@ def parse_decimal(text: Column) -> Column:
     Surrounding white space is ignored. Never raises, also with ANSI mode on.
     """
     t = strip_controls(text)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(_only(t, _DECIMAL_CHARS) | t.isin(*_SPECIAL_DOUBLES), t.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
     """Text to bigint after trimming white space; NULL when not an integer or out of range."""
     t = strip_controls(text)
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    return F.when(_only(t, _INTEGER_CHARS), t.try_cast("bigint"))

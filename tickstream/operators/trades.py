@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 from tickstream.functions.epoch import millis_to_timestamp
 from tickstream.functions.numbers import parse_decimal
 
-# Wire schema of a trade value. ``e`` and ``E`` differ only in case; the extra column
-# receives the raw text of records that fail to parse as one JSON object.
-WIRE_SCHEMA = "e string, E bigint, s string, p string, q string, _corrupt string"
+# Wire schema of a trade value; ``e`` and ``E`` differ only in case. A value that is not
+# one JSON object parses to NULL fields, and an ``E`` that is not a JSON integer to a NULL
+# event time, so validity needs nothing more. Quarantine also asks why a record failed:
+# its schema adds a column that receives the raw text of any record that did not parse
+# cleanly, which costs a second copy of the text per bad record and is kept off the
+# hot path.
+WIRE_SCHEMA = "e string, E bigint, s string, p string, q string"
+WIRE_SCHEMA_WITH_CORRUPT = WIRE_SCHEMA + ", _corrupt string"
 DECODED_TYPE = ("struct<event_type:string,event_ms:bigint,symbol:string,"
-                "price_text:string,qty_text:string,corrupt:string>")
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+                "price_text:string,qty_text:string>")
+DECODED_TYPE_WITH_CORRUPT = DECODED_TYPE[:-1] + ",corrupt:string>"
+_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 TRADE_COLUMNS = ["event_type", "event_ms", "symbol", "price", "qty", "event_time"]
 
@@ -29,12 +35,16 @@ TRADE_COLUMNS = ["event_type", "event_ms", "symbol", "price", "qty", "event_time
 REJECT_REASONS = ["null_value", "not_object", "not_trade", "no_symbol", "bad_price", "bad_time"]
 
 
-def decode_json(text: Column) -> Column:
+def decode_json(text: Column, with_corrupt: bool = False) -> Column:
     """Parse trade JSON text into the decoded struct (see ``DECODED_TYPE``)."""
-    return F.from_json(text, WIRE_SCHEMA, _JSON_OPTIONS).cast(DECODED_TYPE)
+    if with_corrupt:
+        return F.from_json(text, WIRE_SCHEMA_WITH_CORRUPT, _CORRUPT_OPTIONS).cast(
+            DECODED_TYPE_WITH_CORRUPT)
+    return F.from_json(text, WIRE_SCHEMA).cast(DECODED_TYPE)
 
 
-def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_records(records: DataFrame, keep: Sequence[str] = (),
+                   with_corrupt: bool = False) -> DataFrame:
     """One row per record with the decoded wire fields, typed price, qty and event time.
 
     The parse is materialised through a one-element generator so that Catalyst cannot copy
@@ -44,7 +54,7 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep,
         F.inline(F.array(F.struct(
             F.col("value").isNull().alias("value_is_null"),
-            decode_json(F.col("value").cast("string")).alias("w"),
+            decode_json(F.col("value").cast("string"), with_corrupt).alias("w"),
         ))),
     )
     return parsed.select(
@@ -56,7 +66,7 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("w.symbol").alias("symbol"),
         F.col("w.price_text").alias("price_text"),
         F.col("w.qty_text").alias("qty_text"),
-        F.col("w.corrupt").alias("corrupt"),
+        *([F.col("w.corrupt").alias("corrupt")] if with_corrupt else []),
         parse_decimal(F.col("w.price_text")).alias("price"),
         parse_decimal(F.col("w.qty_text")).alias("qty"),
         millis_to_timestamp(F.col("w.event_ms")).alias("event_time"),
@@ -67,8 +77,7 @@ def is_valid_trade() -> Column:
     """Validity of a decoded record: a whole JSON object with e exactly 'trade', a symbol,
     a price that parses and is >= 0 (NaN passes), and an event time within years 1-9999."""
     return (
-        F.col("corrupt").isNull()
-        & (F.col("event_type") == F.lit("trade"))
+        (F.col("event_type") == F.lit("trade"))
         & F.col("symbol").isNotNull()
         & (F.col("price") >= F.lit(0.0))
         & F.col("event_time").isNotNull()
@@ -121,6 +130,7 @@ def trade_rejects(records: DataFrame) -> DataFrame:
     decoded = decode_records(
         records.withColumn("value_text", F.col("value").cast("string")),
         keep=["partition", "offset", "value_text"],
+        with_corrupt=True,
     )
     return (decoded.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())
