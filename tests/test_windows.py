@@ -67,3 +67,26 @@ def test_tumbling_windows_count_each_trade_once(spark):
 def test_slide_longer_than_duration_is_rejected():
     with pytest.raises(ValueError):
         MetricsConfig(duration_ms=10_000, slide_ms=30_000)
+
+
+@pytest.mark.parametrize("duration_ms,slide_ms", [(30_000, 10_000), (25_000, 10_000),
+                                                  (60_000, 60_000), (10_800_000, 3_600_000)])
+def test_slot_partials_equal_native_windows(spark, duration_ms, slide_ms):
+    from tickstream.operators.windows import finish_metrics, window_aggregates
+    import random
+    rng = random.Random(7)
+    values = [trade_json(rng.uniform(-50, 20_000), rng.choice([1, 2.5, 99.99, 1e-6, 7e5]),
+                         symbol=rng.choice("AB")) for _ in range(400)]
+    values += [trade_json(12, "NaN"), trade_json(40_000, "Infinity", symbol="C")]
+    trades = clean_trades(records(spark, values))
+    cfg = MetricsConfig(duration_ms=duration_ms, slide_ms=slide_ms)
+    native = finish_metrics(window_aggregates(trades, cfg), cfg.threshold_pct)
+    slots = window_metrics(trades, cfg)
+    a = {r.row_key: r for r in native.collect()}
+    b = {r.row_key: r for r in slots.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c in ("avg_price", "min_price", "max_price", "price_range_pct"):
+            x, y = getattr(a[k], c), getattr(b[k], c)
+            assert (math.isnan(x) and math.isnan(y)) or x == pytest.approx(y, rel=1e-12)
+        assert (a[k].trade_count, a[k].anomaly) == (b[k].trade_count, b[k].anomaly)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickstream.config import DEFAULT_METRICS, MetricsConfig
 from tickstream.functions.epoch import floor_div
 from tickstream.operators.trades import clean_trades
+from tickstream.operators.windows import window_ends
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -48,12 +49,7 @@ def watermark_drops(records: DataFrame, config: MetricsConfig = DEFAULT_METRICS)
     trades = clean_trades(records, keep=ARRIVAL_ORDER)
     marked = prior_max_event(trades).withColumn(
         "watermark_ms", F.col("prior_max_ms") - F.lit(config.watermark_ms))
-    n = -(-config.duration_ms // config.slide_ms)
-    first_end = (floor_div(F.col("event_ms"), config.slide_ms) + 1) * config.slide_ms
-    ends = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                    lambda k: first_end + k * F.lit(config.slide_ms)),
-        lambda e: e - F.lit(config.duration_ms) <= F.col("event_ms"))
+    ends = window_ends(F.col("event_ms"), config)
     marked = (marked.withColumn("_ends", ends)
               .withColumn("windows", F.size("_ends"))
               .withColumn("dropped_windows", F.size(F.filter(

@@ -13,7 +13,8 @@ from tickstream.operators import anomalies
 from tickstream.operators.enrich import enrich
 from tickstream.operators.metadata import Dimension, load_metadata
 from tickstream.operators.trades import clean_trades, trade_rejects
-from tickstream.operators.windows import window_metrics
+from tickstream.operators.windows import (metrics_from_partials, slot_ms_for, slot_partials,
+                                          window_metrics)
 from tickstream.session import run_folder
 from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sinks.tables import write_table
@@ -132,21 +133,25 @@ def multi_config_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every configuration of ``CONFIGS`` in one job, each into its own serving
     table, and return all tables read back with a ``config`` column.
 
-    The JSON is decoded once: the valid trades are persisted and shared by both
-    aggregations, then released.
+    The log is decoded and reduced once, to price partials per symbol and slot (the gcd
+    of all windows and slides); that slot table, far smaller than the trades, is kept
+    for the run and every configuration's windows are built from it.
     """
     folder = run_folder(spark, "multi_config")
-    trades = trades_of(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    configs = list(CONFIGS.items())
+    partials = slot_partials(trades_of(spark, data_dir),
+                             slot_ms_for(*[c for _, c in configs]))
+    partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
     dim = dimension_of(spark, data_dir)
     results = []
     try:
-        for i, (name, config) in enumerate(CONFIGS.items()):
-            metrics = enrich(window_metrics(trades, config), dim.table, dim.rows)
+        for i, (name, config) in enumerate(configs):
+            metrics = enrich(metrics_from_partials(partials, config), dim.table, dim.rows)
             table = VersionedTable(spark, f"{folder}/serving_{i}")
             table.upsert(metrics, 0)
             results.append(table.read().select(F.lit(name).alias("config"), "*"))
     finally:
-        trades.unpersist()
+        partials.unpersist()
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
