@@ -72,9 +72,13 @@ def published_count(payloads: Column) -> Column:
 
 
 def _exploded(frames: DataFrame) -> DataFrame:
+    """One row per payload. The outer explode keeps Spark from inferring a non-empty
+    filter below the parse, which would parse every frame a second time; frames without
+    payloads are dropped after it instead."""
     return (parse_frames(frames)
             .select("frame_id", "received_at",
-                    F.posexplode("payloads").alias("position", "payload"))
+                    F.posexplode_outer("payloads").alias("position", "payload"))
+            .where(F.col("position").isNotNull())
             .withColumn("position", F.col("position").cast("int")))
 
 

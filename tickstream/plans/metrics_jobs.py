@@ -79,8 +79,9 @@ def anomaly_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and UTC day: windows, anomalies, rate and widest range."""
-    return anomalies.anomaly_daily_summary(enriched_metrics(spark, data_dir))
+    """Per symbol and UTC day: windows, anomalies, rate and widest range. Asset details are
+    not needed, so the asset list is not read."""
+    return anomalies.anomaly_daily_summary(window_metrics(trades_of(spark, data_dir)))
 
 
 def anomaly_by_risk_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more consecutive anomalous windows per symbol."""
-    return anomalies.anomaly_streaks(enriched_metrics(spark, data_dir),
+    return anomalies.anomaly_streaks(window_metrics(trades_of(spark, data_dir)),
                                      slide_ms=DEFAULT_METRICS.slide_ms)
 
 

@@ -72,14 +72,15 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, for jobs that run Python code on
-    executors. A zip of the package is added to the session once; an installed package
-    makes this a no-op in effect."""
+    """Make this package importable by local Python workers, for jobs that run Python code
+    on executors. In local mode a zip of the package is added to the session once; on a
+    cluster the package is expected to be deployed with the job (``--py-files`` or an
+    installed wheel), so nothing is done."""
     import importlib.util
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(importlib.util.find_spec("tickstream").origin)
     staging = tempfile.mkdtemp(prefix="tickstream-pkg-")

@@ -21,15 +21,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse scan over the cluster's cores before CPU-heavy parsing.
+
+    Parquet cannot split a row group, so a table written as a few large row groups is
+    read by a few tasks. Only when the scan has fewer partitions than the default
+    parallelism — an input of at most a few row groups — are its rows dealt round-robin
+    to all cores; a scan that already fills the cluster is returned unchanged, so a large
+    input never pays for a shuffle of raw records.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records of the trade log: key, value, topic, partition, offset, timestamp,
     timestampType — the columns a log source yields."""
-    return read_table(spark, data_dir, "trade_records")
+    return spread(read_table(spark, data_dir, "trade_records"))
 
 
 def feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed frames: frame_id, conn_id, received_at, frame."""
-    return read_table(spark, data_dir, "feed_frames")
+    return spread(read_table(spark, data_dir, "feed_frames"))
 
 
 def asset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +54,7 @@ def asset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put history of the serving table: row_key, put_ts, batch_id, cells."""
-    return read_table(spark, data_dir, "metric_puts")
+    return spread(read_table(spark, data_dir, "metric_puts"))
 
 
 def read_asset_csv(spark: SparkSession, path: str) -> DataFrame:
