@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from tickstream.operators import frames as fr
 from tickstream.operators.frames import (frame_rejects, frame_shape_counts, ingest_frames,
                                          unwrap_frames)
 
@@ -69,3 +70,30 @@ def test_unwrap_frames_keeps_every_object_payload(spark):
     assert got[(4, 0)] == "ping"
     assert got[(11, 0)] is None
     assert (13, 0) not in got
+
+
+def test_feed_replays_against_brute_force(spark):
+    import datetime as dt
+    # Made-up frames on two connections; connection 2 replays two texts after a reconnect.
+    t = [dt.datetime(2025, 1, 1, 0, 0, s) for s in range(10)]
+    rows = [
+        (1, 1, t[0], '{"e":"trade","s":"AAA"}'),
+        (2, 1, t[1], '[{"e":"trade","s":"AAA"},{"e":"trade","s":"BBB"}]'),
+        (3, 1, t[2], "PONG"),
+        (4, 2, t[3], '[{"e":"trade","s":"AAA"},{"e":"trade","s":"BBB"}]'),
+        (5, 2, t[4], "PONG"),
+        (6, 2, t[5], '{"e":"trade","s":"CCC"}'),
+        (7, 1, t[6], "PONG"),
+    ]
+    df = spark.createDataFrame(rows, "frame_id long, conn_id long, received_at timestamp, "
+                                     "frame string")
+    got = {r.conn_id: (r.frames, r.records, r.replayed_frames, r.replayed_records)
+           for r in fr.feed_replays(df).collect()}
+    published = {1: 1, 2: 2, 3: 0, 4: 2, 5: 0, 6: 1, 7: 0}
+    expected, seen = {}, set()
+    for fid, conn, _, text in sorted(rows, key=lambda r: (r[2], r[0])):
+        f, n, rf, rn = expected.get(conn, (0, 0, 0, 0))
+        replay = text in seen
+        seen.add(text)
+        expected[conn] = (f + 1, n + published[fid], rf + replay, rn + published[fid] * replay)
+    assert got == expected

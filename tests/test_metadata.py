@@ -58,7 +58,7 @@ def test_enrich_left_join(spark, asset_list):
                  ("max_price", "double"), ("trade_count", "bigint"),
                  ("price_range_pct", "double"), ("anomaly", "boolean")]:
         metrics = metrics.withColumn(c, F.lit(None).cast(t))
-    got = {r.symbol: (r.asset_name, r.risk_tier) for r in enrich(metrics, dim.table, dim.rows).collect()}
+    got = {r.symbol: (r.asset_name, r.risk_tier) for r in enrich(metrics, dim.table, dim.bytes).collect()}
     assert got == {"AAA": ("Alpha", "Medium"), "BBB": ("Beta", None), "CCC": (None, None),
                    "EEE": (None, None)}
     assert "asset_name" not in enrich(metrics, None).columns
@@ -92,3 +92,17 @@ def test_unmatched_symbols(spark, asset_list):
            for r in unmatched_symbols(trades, load_metadata(asset_list), asset_list).collect()}
     assert got == {"DDD": (2, " DDD\t"), "ddd ": (1, " DDD\t"), "QQQ": (1, None),
                    "EEE": (1, "EEE")}
+
+
+def test_dimension_is_broadcast_only_within_its_measured_size(spark, asset_list):
+    dim = load_metadata(asset_list)
+    assert 0 < dim.bytes < 10_000
+    metrics = spark.createDataFrame([("AAA#1", "AAA")], "row_key string, symbol string")
+    for c, t in [("window_end_ms", "bigint"), ("avg_price", "double"), ("min_price", "double"),
+                 ("max_price", "double"), ("trade_count", "bigint"),
+                 ("price_range_pct", "double"), ("anomaly", "boolean")]:
+        metrics = metrics.withColumn(c, F.lit(None).cast(t))
+    small = enrich(metrics, dim.table, dim.bytes)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small
+    unknown = enrich(metrics, dim.table, None)
+    assert unknown.count() == 1

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.operators.windows import ENRICHED_COLUMNS, METRIC_COLUMNS
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled. A row of
-# the asset list is a few hundred bytes, so this bounds the broadcast to a few MB.
-BROADCAST_MAX_ROWS = 200_000
+# Largest dimension, in measured bytes of text, that is shipped to every task instead of
+# shuffled.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Per-row allowance added to the text bytes for row and field overhead.
+ROW_OVERHEAD_BYTES = 48
 
 
-def enrich(metrics: DataFrame, metadata: DataFrame | None, metadata_rows: int | None = None
+def measured_bytes(*columns: str) -> Column:
+    """Aggregate: bytes of the given text columns over all rows, plus row overhead."""
+    size = F.lit(ROW_OVERHEAD_BYTES)
+    for c in columns:
+        size = size + F.coalesce(F.octet_length(c), F.lit(0))
+    return F.sum(size)
+
+
+def fits_broadcast(size_bytes: int | None) -> bool:
+    return size_bytes is not None and size_bytes <= BROADCAST_MAX_BYTES
+
+
+def enrich(metrics: DataFrame, metadata: DataFrame | None, metadata_bytes: int | None = None
            ) -> DataFrame:
     """Add asset_name and risk_tier from ``metadata`` (symbol, asset_name, risk_tier).
 
@@ -20,12 +34,12 @@ def enrich(metrics: DataFrame, metadata: DataFrame | None, metadata_rows: int |
     ``load_metadata``), so the join never multiplies windows. With ``metadata=None`` the
     input is returned unchanged: the two columns are absent, not NULL.
 
-    The dimension is broadcast only when its counted size, ``metadata_rows``, is within
-    ``BROADCAST_MAX_ROWS``; otherwise Spark shuffles both sides on symbol.
+    The dimension is broadcast only when its measured size, ``metadata_bytes``, is within
+    ``BROADCAST_MAX_BYTES``; otherwise Spark shuffles both sides on symbol.
     """
     if metadata is None:
         return metrics.select(*METRIC_COLUMNS)
     dim = metadata.select("symbol", "asset_name", "risk_tier")
-    if metadata_rows is not None and metadata_rows <= BROADCAST_MAX_ROWS:
+    if fits_broadcast(metadata_bytes):
         dim = F.broadcast(dim)
     return metrics.join(dim, on="symbol", how="left").select(*ENRICHED_COLUMNS)

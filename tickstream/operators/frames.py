@@ -126,3 +126,35 @@ def records_for_log(ingested: DataFrame) -> DataFrame:
     return ingested.select(F.col("record_key").cast("binary").alias("key"),
                            F.col("record_value").cast("binary").alias("value"),
                            F.col("received_at").alias("timestamp"))
+
+
+def feed_replays(frames: DataFrame) -> DataFrame:
+    """Per feed connection: frames, published records, and how many of each repeat a
+    frame text already received earlier (on any connection), with the received span.
+
+    Columns: conn_id, frames, records, replayed_frames, replayed_records, first_received,
+    last_received. Every copy of a text publishes the same records, so replays are the
+    frames and records beyond each text's first receipt. Only aggregations are used: the
+    first receipt of each text is found by grouping on the text, then counted per
+    connection, and the two small per-connection tables are joined; a text repeated
+    thousands of times (a heartbeat) is combined map-side instead of skewing a join.
+    """
+    parsed = parse_frames(frames).withColumn("_records", published_count(F.col("payloads")))
+    per_conn = parsed.groupBy("conn_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.sum("_records").cast("bigint").alias("records"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"))
+    per_text = parsed.groupBy("frame").agg(
+        F.min_by("conn_id", F.struct("received_at", "frame_id")).alias("conn_id"),
+        F.any_value("_records").alias("_records"))
+    firsts = per_text.groupBy("conn_id").agg(
+        F.count(F.lit(1)).alias("_first_frames"),
+        F.sum("_records").cast("bigint").alias("_first_records"))
+    return (per_conn.join(firsts, on="conn_id", how="left")
+            .select("conn_id", "frames", "records",
+                    (F.col("frames") - F.coalesce("_first_frames", F.lit(0)))
+                    .alias("replayed_frames"),
+                    (F.col("records") - F.coalesce("_first_records", F.lit(0)))
+                    .alias("replayed_records"),
+                    "first_received", "last_received"))

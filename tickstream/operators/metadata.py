@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import strip_controls
-from tickstream.operators.enrich import BROADCAST_MAX_ROWS
+from tickstream.operators.enrich import fits_broadcast, measured_bytes
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,8 @@ class Dimension:
     """The loaded asset dimension, cached for the run.
 
     ``table``: symbol, asset_name, risk_tier, one row per unambiguous symbol.
-    ``lines``: asset-list lines loaded. ``rows``: rows of ``table``.
+    ``lines``: asset-list lines loaded; ``line_bytes``: their measured size.
+    ``rows``: rows of ``table``; ``bytes``: its measured size, which decides broadcasts.
     ``ambiguous``: symbol, line_nos for symbols listed on more than one line.
     """
 
@@ -35,6 +36,8 @@ class Dimension:
     lines: int
     rows: int
     ambiguous: DataFrame
+    bytes: int = 0
+    line_bytes: int = 0
 
 
 def distinct_lines(asset_lines: DataFrame) -> DataFrame:
@@ -60,12 +63,17 @@ def load_metadata(asset_lines: DataFrame) -> Dimension:
     table = (per_symbol.where(F.col("lines") == 1)
              .select("symbol", "asset_name", "risk_tier").cache())
     ambiguous = per_symbol.where(F.col("lines") > 1).select("symbol", "line_nos")
-    n_lines = asset_lines.count()
-    n_rows = table.count()
-    log.info("asset list: %d lines loaded, %d symbols usable", n_lines, n_rows)
+    n_lines, line_bytes = asset_lines.agg(
+        F.count(F.lit(1)), measured_bytes("symbol", "asset_name", "category", "risk_tier")
+    ).first()
+    n_rows, table_bytes = table.agg(
+        F.count(F.lit(1)), measured_bytes("symbol", "asset_name", "risk_tier")).first()
+    log.info("asset list: %d lines loaded, %d symbols usable (%s bytes)",
+             n_lines, n_rows, table_bytes)
     for row in ambiguous.limit(1000).collect():
         log.warning("ambiguous symbol %r on lines %s; not used", row.symbol, list(row.line_nos))
-    return Dimension(table=table, lines=n_lines, rows=n_rows, ambiguous=ambiguous)
+    return Dimension(table=table, lines=n_lines, rows=n_rows, ambiguous=ambiguous,
+                     bytes=table_bytes or 0, line_bytes=line_bytes or 0)
 
 
 def metadata_duplicates(asset_lines: DataFrame) -> DataFrame:
@@ -141,13 +149,13 @@ def unmatched_symbols(trades: DataFrame, dimension: Dimension, asset_lines: Data
     """
     counts = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("trades"))
     listed = dimension.table.select("symbol")
-    if dimension.rows <= BROADCAST_MAX_ROWS:
+    if fits_broadcast(dimension.bytes):
         listed = F.broadcast(listed)
     unmatched = counts.join(listed, on="symbol", how="left_anti")
     spellings = (asset_lines.where(F.col("symbol").isNotNull())
                  .groupBy(normalized_symbol(F.col("symbol")).alias("_norm"))
                  .agg(F.min("symbol").alias("listed_as")))
-    if dimension.lines <= BROADCAST_MAX_ROWS:
+    if fits_broadcast(dimension.line_bytes):
         spellings = F.broadcast(spellings)
     return (unmatched.withColumn("_norm", normalized_symbol(F.col("symbol")))
             .join(spellings, on="_norm", how="left")

@@ -47,7 +47,12 @@ def frames_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{folder}/records")
     trades = clean_trades(records.select(F.col("record_value").alias("value")))
     dim = load_metadata(tables.asset_lines(spark, data_dir))
-    metrics = enrich(window_metrics(trades, DEFAULT_METRICS), dim.table, dim.rows)
+    metrics = enrich(window_metrics(trades, DEFAULT_METRICS), dim.table, dim.bytes)
     table = VersionedTable(spark, f"{folder}/serving")
     table.upsert(metrics, version=0)
     return table.read()
+
+
+def feed_replays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed connection: frames and records that replay text already received."""
+    return fr.feed_replays(tables.feed_frames(spark, data_dir))

@@ -33,7 +33,7 @@ def enriched_metrics(spark: SparkSession, data_dir: str,
                      config: MetricsConfig = DEFAULT_METRICS) -> DataFrame:
     """Window metrics of every valid trade, enriched from the asset list."""
     dim = dimension_of(spark, data_dir)
-    return enrich(window_metrics(trades_of(spark, data_dir), config), dim.table, dim.rows)
+    return enrich(window_metrics(trades_of(spark, data_dir), config), dim.table, dim.bytes)
 
 
 def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def backfill(spark: SparkSession, records: DataFrame, dim: Dimension, table_path
     The version's folder is overwritten, so rerunning the backfill leaves the table
     unchanged; NULL metadata is not written, so earlier values survive.
     """
-    metrics = enrich(window_metrics(clean_trades(records), config), dim.table, dim.rows)
+    metrics = enrich(window_metrics(clean_trades(records), config), dim.table, dim.bytes)
     table = VersionedTable(spark, table_path)
     table.upsert(metrics, version)
     return table.read()
@@ -147,7 +147,7 @@ def multi_config_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     try:
         for i, (name, config) in enumerate(configs):
-            metrics = enrich(metrics_from_partials(partials, config), dim.table, dim.rows)
+            metrics = enrich(metrics_from_partials(partials, config), dim.table, dim.bytes)
             table = VersionedTable(spark, f"{folder}/serving_{i}")
             table.upsert(metrics, 0)
             results.append(table.read().select(F.lit(name).alias("config"), "*"))

@@ -36,7 +36,7 @@ def metrics_stream(records: DataFrame, dim: Dimension | None,
     metrics = finish_metrics(window_aggregates(trades, config), config.threshold_pct)
     if dim is None:
         return enrich(metrics, None)
-    return enrich(metrics, dim.table, dim.rows)
+    return enrich(metrics, dim.table, dim.bytes)
 
 
 @contextmanager
