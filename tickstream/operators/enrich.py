@@ -43,3 +43,18 @@ def enrich(metrics: DataFrame, metadata: DataFrame | None, metadata_bytes: int |
     if fits_broadcast(metadata_bytes):
         dim = F.broadcast(dim)
     return metrics.join(dim, on="symbol", how="left").select(*ENRICHED_COLUMNS)
+
+
+def broadcast_if_small(df: DataFrame, text_columns: tuple[str, ...] = (),
+                       fixed_bytes_per_row: int = 16) -> DataFrame:
+    """``df`` marked for broadcast when its measured size fits ``BROADCAST_MAX_BYTES``.
+
+    For small derived tables (one row per symbol or per time bucket) joined back to many
+    rows: measuring costs one small job, and a hot key on the large side then never
+    concentrates in one task of a shuffle join. ``df`` is cached so the measured rows are
+    the ones joined; beyond the bound it is returned unmarked.
+    """
+    df = df.cache()
+    size = df.agg(measured_bytes(*text_columns)
+                  + F.count(F.lit(1)) * F.lit(fixed_bytes_per_row)).first()[0]
+    return F.broadcast(df) if fits_broadcast(size or 0) else df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickstream.config import DEFAULT_METRICS, MetricsConfig
 from tickstream.functions.epoch import floor_div
+from tickstream.operators.enrich import broadcast_if_small
 from tickstream.operators.trades import clean_trades
 from tickstream.operators.windows import window_ends
 
@@ -32,7 +33,8 @@ def prior_max_event(trades: DataFrame, bucket_us: int = 60_000_000) -> DataFrame
     bucketed = bucketed.withColumn("_in_bucket", F.max("event_ms").over(within))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max("event_ms").alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    carry = broadcast_if_small(
+        per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry")))
     return (bucketed.join(carry, on="_bucket", how="left")
             .withColumn("prior_max_ms", F.greatest("_in_bucket", "_carry"))
             .drop("_bucket", "_in_bucket", "_carry"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickstream.config import CHART_HORIZON_S, MIN_BAR_PCT, TOP_SYMBOLS
 from tickstream.functions.epoch import seconds_between, utc_clock
+from tickstream.operators.enrich import broadcast_if_small
 
 
 def is_chart_row() -> Column:
@@ -58,12 +59,13 @@ def price_delta(snapshot: DataFrame, now: Column | None = None,
     price_change (absolute difference), ordered by time then symbol.
 
     The base price is the avg_price of the symbol's earliest kept row (ties to the least
-    row_key), found with one aggregation per symbol and joined back null-safely.
+    row_key), found with one aggregation per symbol and joined back null-safely; the
+    per-symbol table is broadcast when its measured size allows.
     """
     rows = chart_rows(snapshot, now, horizon_s)
     base = rows.groupBy("symbol").agg(
         F.min_by("avg_price", F.struct("event_time", "row_key")).alias("base_price"))
-    b = base.withColumnRenamed("symbol", "_base_symbol")
+    b = broadcast_if_small(base.withColumnRenamed("symbol", "_base_symbol"), ("_base_symbol",))
     changed = (rows.join(b, rows["symbol"].eqNullSafe(b["_base_symbol"]), "left")
                .withColumn("price_change", F.col("avg_price") - F.col("base_price")))
     return (last_per_point(changed, "price_change")
