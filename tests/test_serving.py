@@ -160,3 +160,8 @@ def test_audit_finds_each_problem(spark):
     assert got == [("AAA", 20, "no_symbol"), ("AAA", 30, "bad_avg"), ("AAA", 40, "bad_avg"),
                    ("AAA", 50, "bad_count"), ("AAA", 50, "bad_flag"),
                    ("ZZZ", 10, "symbol_mismatch")]
+
+
+def test_display_labels_ignore_absent_columns(view_puts):
+    shown = views.display_labels(snapshot_of(view_puts).select("symbol", "avg_price"))
+    assert shown.columns == ["Symbol", "Avg Price"]

@@ -143,3 +143,27 @@ def symbol_distribution(snapshot: DataFrame, k: int = TOP_SYMBOLS) -> DataFrame:
     pct = (F.col("count") / F.greatest(total, F.lit(1)) * F.lit(100.0)).cast("int")
     return top.select("symbol", "count", pct.alias("pct")).withColumn(
         "bar_pct", F.greatest(F.col("pct"), F.lit(MIN_BAR_PCT)))
+
+
+# Display names of the snapshot's columns, as the dashboard's table of latest rows shows
+# them.
+DISPLAY_LABELS = {
+    "row_key": "Row Key",
+    "anomaly": "Anomaly",
+    "asset_name": "Asset Name",
+    "avg_price": "Avg Price",
+    "max_price": "Max Price",
+    "min_price": "Min Price",
+    "price_range_pct": "Price Range (%)",
+    "risk_tier": "Risk Tier",
+    "symbol": "Symbol",
+    "trade_count": "Trade Count",
+    "window_end_ms": "Window End (ms)",
+    "event_time": "Event Time (UTC)",
+}
+
+
+def display_labels(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns for display; labels for absent columns are ignored."""
+    labels = DISPLAY_LABELS if labels is None else labels
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
