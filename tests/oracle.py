@@ -1,4 +1,4 @@
-"""Running the DuckDB reference SQL and comparing its rows with a Spark result."""
+"""Running DuckDB SQL over the test tables and comparing its rows with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Log analytics without reference SQL, checked against brute force on small inputs."""
+"""Log analytics without DuckDB SQL, checked against brute force on small inputs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each deterministic job against independent DuckDB SQL over the same tables."""
+"""Each deterministic job against DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql, key):
+def test_job_matches_duckdb_sql(spark, sf001, job, sql, key):
     df = job(spark, sf001)
     got = as_dicts(df.columns, [tuple(r) for r in df.collect()])
     cols, rows = duck_rows(sf001, sql)
