@@ -43,14 +43,18 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     base = spark.conf.get(_CHECKPOINT_CONF, None)
+    if base:
+        return base.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder shared by the cluster")
+    base = sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
-        base = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickstream-"))
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -30,8 +30,13 @@ def spread(df: DataFrame) -> DataFrame:
     to all cores; a scan that already fills the cluster is returned unchanged, so a large
     input never pays for a shuffle of raw records.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep the scan.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
