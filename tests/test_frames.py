@@ -97,3 +97,33 @@ def test_feed_replays_against_brute_force(spark):
         seen.add(text)
         expected[conn] = (f + 1, n + published[fid], rf + replay, rn + published[fid] * replay)
     assert got == expected
+
+
+def test_feed_connection_health_against_brute_force(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(11)
+    # Made-up frames on three connections over several hours, one very busy.
+    rows, fid = [], 0
+    base = dt.datetime(2025, 1, 1)
+    for conn, n in ((1, 300), (2, 5), (3, 1)):
+        t = 0.0
+        for _ in range(n):
+            t += rng.choice([0.2, 1.5, 40, 3_000, 9_000])
+            text = rng.choice(['{"e":"trade","s":"AAA"}', "PONG", '[{"e":"x"}]'])
+            rows.append((fid, conn, base + dt.timedelta(seconds=t), text))
+            fid += 1
+    df = spark.createDataFrame(rows, "frame_id long, conn_id long, received_at timestamp, "
+                                     "frame string")
+    got = {r.conn_id: r for r in fr.feed_connection_health(df, bucket_us=3_600_000_000)
+           .collect()}
+    for conn in (1, 2, 3):
+        mine = sorted(r for r in rows if r[1] == conn)
+        times = sorted(r[2] for r in mine)
+        gaps = [(b - a) // dt.timedelta(milliseconds=1) for a, b in zip(times, times[1:])]
+        g = got[conn]
+        assert g.frames == len(mine)
+        assert g.unparseable_frames == sum(r[3] == "PONG" for r in mine)
+        assert g.no_trade_frames == sum(r[3] == '[{"e":"x"}]' for r in mine)
+        assert g.records == sum(r[3].startswith("{") for r in mine)
+        assert g.max_gap_ms == (max(gaps) if gaps else None)

@@ -11,9 +11,11 @@ JSON rather than as the original text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstream.functions.epoch import floor_div
+
 FRAME_SHAPES = ["unparseable", "array", "envelope", "object", "scalar"]
 
 
@@ -158,3 +160,40 @@ def feed_replays(frames: DataFrame) -> DataFrame:
                     (F.col("records") - F.coalesce("_first_records", F.lit(0)))
                     .alias("replayed_records"),
                     "first_received", "last_received"))
+
+
+def feed_connection_health(frames: DataFrame, bucket_us: int = 3_600_000_000) -> DataFrame:
+    """Per feed connection: frames, unparseable frames, frames publishing no trade,
+    published records, first/last received and max_gap_ms, the longest silence between
+    consecutive frames (NULL with a single frame).
+
+    Gaps are found in two levels: consecutive frames within buckets of ``bucket_us`` of
+    received time, then between buckets from a per-(connection, bucket) table of first
+    and last receipt, so a connection carrying most of the feed is still scanned by many
+    tasks.
+    """
+    parsed = parse_frames(frames).withColumn("_records", published_count(F.col("payloads")))
+    counts = parsed.groupBy("conn_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(F.col("shape") == "unparseable").alias("unparseable_frames"),
+        F.count_if((F.col("shape") != "unparseable") & (F.col("_records") == 0))
+        .alias("no_trade_frames"),
+        F.sum("_records").cast("bigint").alias("records"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"))
+    us = F.unix_micros("received_at")
+    timed = frames.select("conn_id", "frame_id", us.alias("_us"),
+                          floor_div(us, bucket_us).alias("_bucket"))
+    in_bucket = Window.partitionBy("conn_id", "_bucket").orderBy("_us", "frame_id")
+    inner = (timed.withColumn("_gap", F.col("_us") - F.lag("_us").over(in_bucket))
+             .groupBy("conn_id", "_bucket")
+             .agg(F.max("_gap").alias("_inner"), F.min("_us").alias("_first"),
+                  F.max("_us").alias("_last")))
+    across = Window.partitionBy("conn_id").orderBy("_bucket")
+    gaps = (inner.withColumn("_edge", F.col("_first") - F.lag("_last").over(across))
+            .groupBy("conn_id")
+            .agg(F.greatest(F.max("_inner"), F.max("_edge")).alias("_gap_us")))
+    return (counts.join(gaps, on="conn_id", how="left")
+            .select("conn_id", "frames", "unparseable_frames", "no_trade_frames", "records",
+                    "first_received", "last_received",
+                    floor_div(F.col("_gap_us"), 1000).alias("max_gap_ms")))

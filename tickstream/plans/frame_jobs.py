@@ -56,3 +56,8 @@ def frames_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_replays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed connection: frames and records that replay text already received."""
     return fr.feed_replays(tables.feed_frames(spark, data_dir))
+
+
+def feed_connection_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed connection: frame outcomes, records, received span and longest silence."""
+    return fr.feed_connection_health(tables.feed_frames(spark, data_dir))
