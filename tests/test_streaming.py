@@ -129,3 +129,18 @@ def test_tombstones_remove_keys_until_written_again(spark, workdir):
     table.upsert(spark.createDataFrame([("A", 7, False)], "symbol string, trades bigint, gone boolean"),
                  2, "gone")
     assert sorted((r.symbol, r.trades) for r in table.read().collect()) == [("A", 7), ("B", 2)]
+
+
+def test_drift_against_batch(spark, workdir):
+    from tickstream.operators.drift import stream_drift
+    land_batches(spark, [values(b) for b in BATCHES], f"{workdir}/src", f"{workdir}/stage")
+    table = VersionedTable(spark, f"{workdir}/serving")
+    run_metrics(spark, f"{workdir}/src", table, f"{workdir}/ck")
+    flat = [v for b in BATCHES for v in values(b)]
+    batch = window_metrics(clean_trades(records(spark, flat)))
+    got = {(r.window_end_ms - T0) // 1000: (r.status, r.lost_trades)
+           for r in stream_drift(table.read(), batch).collect()}
+    # The trade at 2 s is lost to windows 10, 20, 30; the one at 25 s to windows 30, 40.
+    assert got[10] == ("partial", 1) and got[20] == ("partial", 1)
+    assert got[30] == ("partial", 2) and got[40] == ("partial", 1)
+    assert got[50] == ("equal", 0) and got[170] == ("equal", 0)
