@@ -115,7 +115,7 @@ def test_feed_connection_health_against_brute_force(spark):
             fid += 1
     df = spark.createDataFrame(rows, "frame_id long, conn_id long, received_at timestamp, "
                                      "frame string")
-    got = {r.conn_id: r for r in fr.feed_connection_health(df, bucket_us=3_600_000_000)
+    got = {r.conn_id: r for r in fr.feed_connection_health(df)
            .collect()}
     for conn in (1, 2, 3):
         mine = sorted(r for r in rows if r[1] == conn)

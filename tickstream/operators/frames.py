@@ -162,7 +162,7 @@ def feed_replays(frames: DataFrame) -> DataFrame:
                     "first_received", "last_received"))
 
 
-def feed_connection_health(frames: DataFrame, bucket_us: int = 3_600_000_000) -> DataFrame:
+def feed_connection_health(frames: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
     """Per feed connection: frames, unparseable frames, frames publishing no trade,
     published records, first/last received and max_gap_ms, the longest silence between
     consecutive frames (NULL with a single frame).

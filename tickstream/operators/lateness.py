@@ -20,12 +20,14 @@ from tickstream.operators.windows import window_ends
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def prior_max_event(trades: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
+def prior_max_event(trades: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     """Add ``prior_max_ms``: the greatest event_ms of trades that arrived strictly earlier.
 
     A global running maximum computed in two levels: within arrival buckets of
     ``bucket_us`` by a windowed scan, and across buckets from a per-bucket maximum table
-    with one row per bucket, so no task ever scans the whole log.
+    with one row per bucket, so no task ever scans the whole log. Ten-second buckets keep
+    each bucket's sort small however busy the log is, while the per-bucket table stays a
+    few million rows for a year of arrivals.
     """
     bucketed = trades.withColumn("_bucket", floor_div(F.unix_micros("timestamp"), bucket_us))
     within = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(
