@@ -106,3 +106,20 @@ def test_dimension_is_broadcast_only_within_its_measured_size(spark, asset_list)
     assert "BroadcastHashJoin" in small
     unknown = enrich(metrics, dim.table, None)
     assert unknown.count() == 1
+
+
+def test_read_asset_csv_keeps_text_and_file_order(spark, workdir):
+    from tickstream.sources.tables import read_asset_csv
+    path = f"{workdir}/assets.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up asset list with a numeric-looking symbol and a quoted comma.
+        f.write("symbol,asset_name,category,risk_tier\n"
+                "BBB,Beta,Utility,\n"
+                "007,\"Bond, James\",Spy,High\n"
+                "AAA,Alpha,Base,Medium\n")
+    rows = read_asset_csv(spark, path).orderBy("line_no").collect()
+    assert [r.symbol for r in rows] == ["BBB", "007", "AAA"]
+    assert rows[1].asset_name == "Bond, James"
+    assert rows[0].risk_tier is None
+    uni = symbol_universe(read_asset_csv(spark, path)).orderBy("position").collect()
+    assert [r.symbol for r in uni] == ["BBB", "007", "AAA"]
