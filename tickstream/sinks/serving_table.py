@@ -58,8 +58,7 @@ class VersionedTable:
         """Every written row with its ``version`` and ``deleted`` flag."""
         full = f"{self.schema}, {DELETED} boolean, {VERSION} int"
         try:
-            return (self.spark.read.schema(full).option("mergeSchema", "true")
-                    .parquet(self.path))
+            return self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
