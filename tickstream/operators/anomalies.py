@@ -54,7 +54,7 @@ def threshold_sweep(metrics: DataFrame, thresholds: Sequence[float] = SWEEP_THRE
 
 
 def anomaly_streaks(metrics: DataFrame, slide_ms: int = 10_000, min_windows: int = 2,
-                    bucket_windows: int = 8_640) -> DataFrame:
+                    bucket_windows: int = 8_640, materialize: bool = True) -> DataFrame:
     """Runs of consecutive anomalous windows per symbol: symbol, first_end_ms, last_end_ms,
     windows, max_range_pct, for runs of at least ``min_windows``.
 
@@ -63,11 +63,17 @@ def anomaly_streaks(metrics: DataFrame, slide_ms: int = 10_000, min_windows: int
     takes the latest start at or before it. That prefix scan runs per (symbol, bucket of
     ``bucket_windows`` slides), with the carry from earlier buckets computed on a tiny
     per-bucket table, so no task ever holds a whole symbol's history.
+
+    The anomalous windows feed several branches of the plan; with ``materialize`` they
+    are checkpointed to the session's shared checkpoint folder first, so the windows are
+    aggregated once rather than once per branch.
     """
     bucket_ms = slide_ms * bucket_windows
     flagged = (metrics.where(F.col("anomaly"))
                .select("symbol", F.col("window_end_ms").alias("end"),
                        F.col("price_range_pct").alias("range_pct")))
+    if materialize:
+        flagged = flagged.checkpoint()
     followers = flagged.select("symbol", (F.col("end") + F.lit(slide_ms)).alias("end"),
                                F.lit(True).alias("has_prev"))
     marked = (flagged.join(followers, on=["symbol", "end"], how="left")

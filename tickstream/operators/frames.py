@@ -136,30 +136,33 @@ def feed_replays(frames: DataFrame) -> DataFrame:
 
     Columns: conn_id, frames, records, replayed_frames, replayed_records, first_received,
     last_received. Every copy of a text publishes the same records, so replays are the
-    frames and records beyond each text's first receipt. Only aggregations are used: the
-    first receipt of each text is found by grouping on the text, then counted per
-    connection, and the two small per-connection tables are joined; a text repeated
-    thousands of times (a heartbeat) is combined map-side instead of skewing a join.
+    frames and records beyond each text's first receipt. Frames are first reduced to one
+    row per (text, connection) with its copies and first receipt — a heartbeat repeated a
+    million times becomes a handful of rows — then each text's first connection is found
+    among those few rows, and each (text, connection) is parsed once. One linear plan:
+    nothing is computed twice.
     """
-    parsed = parse_frames(frames).withColumn("_records", published_count(F.col("payloads")))
-    per_conn = parsed.groupBy("conn_id").agg(
-        F.count(F.lit(1)).alias("frames"),
-        F.sum("_records").cast("bigint").alias("records"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"))
-    per_text = parsed.groupBy("frame").agg(
-        F.min_by("conn_id", F.struct("received_at", "frame_id")).alias("conn_id"),
-        F.any_value("_records").alias("_records"))
-    firsts = per_text.groupBy("conn_id").agg(
-        F.count(F.lit(1)).alias("_first_frames"),
-        F.sum("_records").cast("bigint").alias("_first_records"))
-    return (per_conn.join(firsts, on="conn_id", how="left")
-            .select("conn_id", "frames", "records",
-                    (F.col("frames") - F.coalesce("_first_frames", F.lit(0)))
-                    .alias("replayed_frames"),
-                    (F.col("records") - F.coalesce("_first_records", F.lit(0)))
-                    .alias("replayed_records"),
-                    "first_received", "last_received"))
+    per_pair = frames.groupBy("frame", "conn_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min(F.struct("received_at", "frame_id")).alias("_first_seen"),
+        F.min("received_at").alias("_first_received"),
+        F.max("received_at").alias("_last_received"))
+    first = F.min(F.struct("_first_seen", "conn_id")).over(Window.partitionBy("frame"))
+    pairs = (parse_frames(per_pair)
+             .withColumn("_records", published_count(F.col("payloads")))
+             .withColumn("_firsts", (first["conn_id"] == F.col("conn_id")).cast("bigint")))
+    return (pairs.groupBy("conn_id")
+            .agg(F.sum("_copies").alias("frames"),
+                 F.sum(F.col("_copies") * F.col("_records")).alias("records"),
+                 F.sum(F.col("_copies") - F.col("_firsts")).alias("replayed_frames"),
+                 F.sum((F.col("_copies") - F.col("_firsts")) * F.col("_records"))
+                 .alias("replayed_records"),
+                 F.min("_first_received").alias("first_received"),
+                 F.max("_last_received").alias("last_received"))
+            .select("conn_id", F.col("frames").cast("bigint"), F.col("records").cast("bigint"),
+                    F.col("replayed_frames").cast("bigint"),
+                    F.col("replayed_records").cast("bigint"), "first_received",
+                    "last_received"))
 
 
 def feed_connection_health(frames: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:

@@ -15,7 +15,7 @@ from tickstream.operators.metadata import Dimension, load_metadata
 from tickstream.operators.trades import clean_trades, trade_rejects
 from tickstream.operators.windows import (metrics_from_partials, slot_ms_for, slot_partials,
                                           window_metrics)
-from tickstream.session import run_folder
+from tickstream.session import run_folder, shared_dir
 from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sinks.tables import write_table
 from tickstream.sources import tables
@@ -96,6 +96,7 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more consecutive anomalous windows per symbol."""
+    shared_dir(spark)
     return anomalies.anomaly_streaks(window_metrics(trades_of(spark, data_dir)),
                                      slide_ms=DEFAULT_METRICS.slide_ms)
 
