@@ -14,12 +14,17 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 48
 
 
-def measured_bytes(*columns: str) -> Column:
-    """Aggregate: bytes of the given text columns over all rows, plus row overhead."""
+def row_bytes(*columns: str) -> Column:
+    """Bytes of the given text columns of a row, plus row overhead."""
     size = F.lit(ROW_OVERHEAD_BYTES)
     for c in columns:
         size = size + F.coalesce(F.octet_length(c), F.lit(0))
-    return F.sum(size)
+    return size
+
+
+def measured_bytes(*columns: str) -> Column:
+    """Aggregate: bytes of the given text columns over all rows, plus row overhead."""
+    return F.sum(row_bytes(*columns))
 
 
 def fits_broadcast(size_bytes: int | None) -> bool:

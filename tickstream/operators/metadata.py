@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.numbers import strip_controls
-from tickstream.operators.enrich import fits_broadcast, measured_bytes
+from tickstream.operators.enrich import fits_broadcast, row_bytes
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ class Dimension:
     """The loaded asset dimension, cached for the run.
 
     ``table``: symbol, asset_name, risk_tier, one row per unambiguous symbol.
-    ``lines``: asset-list lines loaded; ``line_bytes``: their measured size.
+    ``lines``: distinct asset-list lines with a symbol; ``line_bytes``: their size.
     ``rows``: rows of ``table``; ``bytes``: its measured size, which decides broadcasts.
     ``ambiguous``: symbol, line_nos for symbols listed on more than one line.
     """
@@ -50,27 +50,34 @@ def load_metadata(asset_lines: DataFrame) -> Dimension:
 
     Lines with a NULL symbol are dropped. A symbol on more than one line is ambiguous and
     none of its lines is used, so the left join can never fan a window out or pick a
-    winner arbitrarily. The table is cached and counted once; counts and ambiguous
-    symbols are logged.
+    winner arbitrarily. The per-symbol table is cached by one job that also yields the
+    counts, sizes and ambiguous symbols, which are logged.
     """
     lines = distinct_lines(asset_lines).where(F.col("symbol").isNotNull())
     per_symbol = (lines.groupBy("symbol")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.array_sort(F.collect_list("line_no")).alias("line_nos"),
                        F.any_value("asset_name").alias("asset_name"),
-                       F.any_value("risk_tier").alias("risk_tier"))
+                       F.any_value("risk_tier").alias("risk_tier"),
+                       F.sum(row_bytes("symbol", "asset_name", "category", "risk_tier"))
+                       .alias("_line_bytes"))
                   .cache())
-    table = (per_symbol.where(F.col("lines") == 1)
-             .select("symbol", "asset_name", "risk_tier").cache())
-    ambiguous = per_symbol.where(F.col("lines") > 1).select("symbol", "line_nos")
-    n_lines, line_bytes = asset_lines.agg(
-        F.count(F.lit(1)), measured_bytes("symbol", "asset_name", "category", "risk_tier")
-    ).first()
-    n_rows, table_bytes = table.agg(
-        F.count(F.lit(1)), measured_bytes("symbol", "asset_name", "risk_tier")).first()
-    log.info("asset list: %d lines loaded, %d symbols usable (%s bytes)",
+    usable = F.col("lines") == 1
+    table = per_symbol.where(usable).select("symbol", "asset_name", "risk_tier")
+    ambiguous = per_symbol.where(~usable).select("symbol", "line_nos")
+    # One job materialises the cache and yields every figure the load reports.
+    stats = per_symbol.agg(
+        F.sum("lines").alias("lines"),
+        F.sum("_line_bytes").alias("line_bytes"),
+        F.count_if(usable).alias("rows"),
+        F.sum(F.when(usable, row_bytes("symbol", "asset_name", "risk_tier"))).alias("bytes"),
+        F.slice(F.collect_list(F.when(~usable, F.struct("symbol", "line_nos"))), 1, 1000)
+        .alias("ambiguous")).first()
+    n_lines, line_bytes, n_rows, table_bytes = (
+        stats["lines"] or 0, stats["line_bytes"] or 0, stats["rows"], stats["bytes"] or 0)
+    log.info("asset list: %d lines with a symbol loaded, %d symbols usable (%d bytes)",
              n_lines, n_rows, table_bytes)
-    for row in ambiguous.limit(1000).collect():
+    for row in stats["ambiguous"]:
         log.warning("ambiguous symbol %r on lines %s; not used", row.symbol, list(row.line_nos))
     return Dimension(table=table, lines=n_lines, rows=n_rows, ambiguous=ambiguous,
                      bytes=table_bytes or 0, line_bytes=line_bytes or 0)
