@@ -144,3 +144,18 @@ def test_drift_against_batch(spark, workdir):
     assert got[10] == ("partial", 1) and got[20] == ("partial", 1)
     assert got[30] == ("partial", 2) and got[40] == ("partial", 1)
     assert got[50] == ("equal", 0) and got[170] == ("equal", 0)
+
+
+def test_batch_progress_reports_late_rows(spark, workdir):
+    from tickstream.streaming.progress import batch_progress
+    land_batches(spark, [values(b) for b in BATCHES], f"{workdir}/src", f"{workdir}/stage")
+    table = VersionedTable(spark, f"{workdir}/serving")
+    q = run_metrics(spark, f"{workdir}/src", table, f"{workdir}/ck")
+    rows = batch_progress(spark, q).orderBy("batch_id").collect()
+    data = [r for r in rows if r.input_rows]
+    assert [r.input_rows for r in data] == [3, 2, 1, 3]
+    assert [r.changed_rows for r in data] == [4, 6, 3, 3]
+    # In the last batch the trade at 2 s is late for the windows ending at 10, 20 and 30 s,
+    # the one at 25 s for 30 and 40 s; rows are counted after map-side combining, so the
+    # two late rows of the window ending at 30 s count once.
+    assert data[-1].dropped_by_watermark == 4
