@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.epoch import floor_div, utc_day_of_millis
+from tickstream.session import shared_dir
 
 SWEEP_THRESHOLDS = (0.1, 0.3, 0.5, 1.0, 2.0)
 
@@ -73,6 +74,7 @@ def anomaly_streaks(metrics: DataFrame, slide_ms: int = 10_000, min_windows: int
                .select("symbol", F.col("window_end_ms").alias("end"),
                        F.col("price_range_pct").alias("range_pct")))
     if materialize:
+        shared_dir(metrics.sparkSession)
         flagged = flagged.checkpoint()
     followers = flagged.select("symbol", (F.col("end") + F.lit(slide_ms)).alias("end"),
                                F.lit(True).alias("has_prev"))
