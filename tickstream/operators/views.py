@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickstream.config import CHART_HORIZON_S, MIN_BAR_PCT, TOP_SYMBOLS
 from tickstream.functions.epoch import seconds_between, utc_clock
 from tickstream.operators.enrich import broadcast_if_small
+from tickstream.session import shared_dir
 
 
 def is_chart_row() -> Column:
@@ -59,17 +60,22 @@ def price_delta(snapshot: DataFrame, now: Column | None = None,
     price_change (absolute difference), ordered by time then symbol.
 
     The base price is the avg_price of the symbol's earliest kept row (ties to the least
-    row_key), found with one aggregation per symbol and joined back null-safely; the
-    per-symbol table is broadcast when its measured size allows.
+    row_key). The kept rows are reduced once to one point per (symbol, event_time) holding
+    both its last price (greatest row_key) and its first (least row_key); that table is
+    checkpointed, the base is the first price of each symbol's earliest point, and it is
+    joined back null-safely — broadcast when its measured size allows.
     """
     rows = chart_rows(snapshot, now, horizon_s)
-    base = rows.groupBy("symbol").agg(
-        F.min_by("avg_price", F.struct("event_time", "row_key")).alias("base_price"))
+    points = (rows.groupBy("symbol", "event_time")
+              .agg(F.max_by("avg_price", "row_key").alias("_last"),
+                   F.min_by("avg_price", "row_key").alias("_first")))
+    shared_dir(points.sparkSession)
+    points = points.checkpoint()
+    base = points.groupBy("symbol").agg(F.min_by("_first", "event_time").alias("_base"))
     b = broadcast_if_small(base.withColumnRenamed("symbol", "_base_symbol"), ("_base_symbol",))
-    changed = (rows.join(b, rows["symbol"].eqNullSafe(b["_base_symbol"]), "left")
-               .withColumn("price_change", F.col("avg_price") - F.col("base_price")))
-    return (last_per_point(changed, "price_change")
-            .where(~F.isnan("price_change"))
+    changed = (points.join(b, points["symbol"].eqNullSafe(b["_base_symbol"]), "left")
+               .withColumn("price_change", F.col("_last") - F.col("_base")))
+    return (changed.where(~F.isnan("price_change"))
             .orderBy("event_time", "symbol")
             .select("event_time", "symbol", "price_change"))
 
