@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,13 +78,13 @@ class UnitEncoder:
     once.
 
     Texts are cut where white space follows another character. The tokenizer's own split
-    always cuts there, so the ids of a text are those of its parts. Parts are remembered,
-    up to ``most`` of them.
+    always cuts there, so the ids of a text are those of its parts. The first ``most``
+    distinct parts, among them all common ones, are remembered.
     """
 
     _UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-    def __init__(self, tokenizer_path: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, most: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -93,15 +95,22 @@ class UnitEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as 32-bit little-endian numbers."""
         cut = [self._UNIT.findall(t) for t in texts]
-        if len(self.known) > self.most:
-            self.known = {}
-        new = list({u for units in cut for u in units if u not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for unit, coded in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.known[unit] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join([self.known[u] for u in units]) for units in cut]
+        new = list(set().union(*cut) - self.known.keys())
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {u: struct.pack(f"<{len(c)}I", *c.ids) for u, c in zip(new, coded)}
+        room = len(self.known) < self.most
+        self.known |= fresh
+        whole = [b"".join(map(self.known.__getitem__, units)) for units in cut]
+        if not room:
+            for unit in fresh:
+                del self.known[unit]
+        return whole
+
+
+@cache
+def _encoder(tokenizer_path: str) -> UnitEncoder:
+    """One encoder per Python worker, which keeps its words from task to task."""
+    return UnitEncoder(tokenizer_path)
 
 
 def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -121,7 +130,7 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = UnitEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, number = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         ids, coded, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
