@@ -123,3 +123,11 @@ def test_read_asset_csv_keeps_text_and_file_order(spark, workdir):
     assert rows[0].risk_tier is None
     uni = symbol_universe(read_asset_csv(spark, path)).orderBy("position").collect()
     assert [r.symbol for r in uni] == ["BBB", "007", "AAA"]
+
+
+def test_every_ambiguous_symbol_is_reported(spark):
+    lines = spark.range(3000).selectExpr(
+        "concat('S', id % 1500) AS symbol", "'n' AS asset_name", "'c' AS category",
+        "'Low' AS risk_tier", "id AS line_no")
+    dim = load_metadata(lines)
+    assert dim.rows == 0 and dim.ambiguous.count() == 1500

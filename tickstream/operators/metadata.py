@@ -51,7 +51,7 @@ def load_metadata(asset_lines: DataFrame) -> Dimension:
     Lines with a NULL symbol are dropped. A symbol on more than one line is ambiguous and
     none of its lines is used, so the left join can never fan a window out or pick a
     winner arbitrarily. The per-symbol table is cached by one job that also yields the
-    counts, sizes and ambiguous symbols, which are logged.
+    counts and sizes, which are logged; ``ambiguous`` lists all ambiguous symbols.
     """
     lines = distinct_lines(asset_lines).where(F.col("symbol").isNotNull())
     per_symbol = (lines.groupBy("symbol")
@@ -71,14 +71,14 @@ def load_metadata(asset_lines: DataFrame) -> Dimension:
         F.sum("_line_bytes").alias("line_bytes"),
         F.count_if(usable).alias("rows"),
         F.sum(F.when(usable, row_bytes("symbol", "asset_name", "risk_tier"))).alias("bytes"),
-        F.slice(F.collect_list(F.when(~usable, F.struct("symbol", "line_nos"))), 1, 1000)
-        .alias("ambiguous")).first()
+        F.count_if(~usable).alias("ambiguous")).first()
     n_lines, line_bytes, n_rows, table_bytes = (
         stats["lines"] or 0, stats["line_bytes"] or 0, stats["rows"], stats["bytes"] or 0)
     log.info("asset list: %d lines with a symbol loaded, %d symbols usable (%d bytes)",
              n_lines, n_rows, table_bytes)
-    for row in stats["ambiguous"]:
-        log.warning("ambiguous symbol %r on lines %s; not used", row.symbol, list(row.line_nos))
+    if stats["ambiguous"]:
+        log.warning("%d ambiguous symbols are not used; the dimension's table of ambiguous "
+                    "symbols lists them with their lines", stats["ambiguous"])
     return Dimension(table=table, lines=n_lines, rows=n_rows, ambiguous=ambiguous,
                      bytes=table_bytes or 0, line_bytes=line_bytes or 0)
 

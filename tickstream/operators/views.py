@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.config import CHART_HORIZON_S, MIN_BAR_PCT, TOP_SYMBOLS
@@ -86,7 +86,7 @@ def pivot_series(series: DataFrame, value: str, symbols: Sequence[str]) -> DataF
     does not have to collect the distinct symbols first."""
     listed = series.where(F.col("symbol").isin(list(symbols)))
     return (listed.groupBy("event_time").pivot("symbol", list(symbols))
-            .agg(F.first(value)).orderBy("event_time"))
+            .agg(F.max(value)).orderBy("event_time"))
 
 
 def unpivot_series(wide: DataFrame, value: str) -> DataFrame:
@@ -139,14 +139,14 @@ def symbol_distribution(snapshot: DataFrame, k: int = TOP_SYMBOLS) -> DataFrame:
     """The ``k`` symbols with the most rows (ties to the smaller symbol): symbol, count,
     pct and bar_pct.
 
-    pct divides by all snapshot rows (at least 1), multiplies by 100 and truncates; the
-    total is a scalar subquery, so no rows are joined or gathered to compute it.
+    pct divides by all snapshot rows, multiplies by 100 and truncates. The total is the sum
+    of the counts per symbol, NULL included, so the snapshot is read once.
     """
-    total = snapshot.select(F.count(F.lit(1))).scalar()
-    counts = (snapshot.where(F.col("symbol").isNotNull())
-              .groupBy("symbol").agg(F.count(F.lit(1)).alias("count")))
-    top = counts.orderBy(F.desc("count"), F.asc("symbol")).limit(k)
-    pct = (F.col("count") / F.greatest(total, F.lit(1)) * F.lit(100.0)).cast("int")
+    counts = (snapshot.groupBy("symbol").agg(F.count(F.lit(1)).alias("count"))
+              .withColumn("_total", F.sum("count").over(Window.partitionBy())))
+    top = (counts.where(F.col("symbol").isNotNull())
+           .orderBy(F.desc("count"), F.asc("symbol")).limit(k))
+    pct = (F.col("count") / F.col("_total") * F.lit(100.0)).cast("int")
     return top.select("symbol", "count", pct.alias("pct")).withColumn(
         "bar_pct", F.greatest(F.col("pct"), F.lit(MIN_BAR_PCT)))
 

@@ -59,7 +59,9 @@ class VersionedTable:
         full = f"{self.schema}, {DELETED} boolean, {VERSION} int"
         try:
             return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
