@@ -165,3 +165,44 @@ def test_audit_finds_each_problem(spark):
 def test_display_labels_ignore_absent_columns(view_puts):
     shown = views.display_labels(snapshot_of(view_puts).select("symbol", "avg_price"))
     assert shown.columns == ["Symbol", "Avg Price"]
+
+
+def row(spark, key, avg_price, risk_tier=None):
+    return spark.createDataFrame([(key, avg_price, risk_tier)],
+                                 "row_key string, avg_price double, risk_tier string")
+
+
+def current(table):
+    return {r.row_key: (r.avg_price, r.risk_tier) for r in table.read().collect()}
+
+
+def test_writers_share_a_table_and_a_repeated_batch_changes_nothing(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/serving")
+    table.upsert(row(spark, "A", 1.0, "High"), 0, writer="stream")
+    table.upsert(row(spark, "B", 2.0), 0, writer="stream after a new start")
+    table.upsert(row(spark, "A", 3.0))
+    table.upsert(row(spark, "A", 9.0), 0, writer="stream")
+    assert current(table) == {"A": (3.0, "High"), "B": (2.0, None)}
+
+
+def test_rows_without_a_commit_are_not_read(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/serving")
+    table.upsert(row(spark, "A", 1.0))
+    table.history().drop("write", "version").write.parquet(f"{workdir}/serving/rows/write=broken")
+    assert table.history().count() == 1
+
+
+def test_compaction_keeps_the_current_rows(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/serving")
+    for i in range(5):
+        table.upsert(row(spark, "A", float(i), "High" if i == 1 else None))
+    table.upsert(row(spark, "B", 5.0))
+    table.upsert(row(spark, "B", 5.0), deleted=True)
+    before = current(table)
+    table.compact(leave=1)
+    assert current(table) == before == {"A": (4.0, "High")}
+    assert table.history().select("write").distinct().count() == 2
+    table.upsert(row(spark, "A", 7.0))
+    table.compact(leave=0)
+    assert current(table) == {"A": (7.0, "High")} and table.history().count() == 1
+    assert current(table.compact_to(f"{workdir}/copy")) == current(table)

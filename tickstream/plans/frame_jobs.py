@@ -49,7 +49,7 @@ def frames_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = load_metadata(tables.asset_lines(spark, data_dir))
     metrics = enrich(window_metrics(trades, DEFAULT_METRICS), dim.table, dim.bytes)
     table = VersionedTable(spark, f"{folder}/serving")
-    table.upsert(metrics, version=0)
+    table.upsert(metrics)
     return table.read()
 
 

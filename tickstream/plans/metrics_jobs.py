@@ -106,16 +106,16 @@ def encode_metric_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, records: DataFrame, dim: Dimension, table_path: str,
-             config: MetricsConfig = DEFAULT_METRICS, version: int = 0) -> DataFrame:
+             config: MetricsConfig = DEFAULT_METRICS) -> DataFrame:
     """Upsert the window metrics of every landed record into the serving table at
-    ``table_path`` as ``version`` and return the table read back.
+    ``table_path`` and return the table read back.
 
-    The version's folder is overwritten, so rerunning the backfill leaves the table
-    unchanged; NULL metadata is not written, so earlier values survive.
+    A rerun writes the same values again, so the table reads the same; NULL metadata is
+    not written, so earlier values survive, whoever wrote them.
     """
     metrics = enrich(window_metrics(clean_trades(records), config), dim.table, dim.bytes)
     table = VersionedTable(spark, table_path)
-    table.upsert(metrics, version)
+    table.upsert(metrics)
     return table.read()
 
 
@@ -149,7 +149,7 @@ def multi_config_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, (name, config) in enumerate(configs):
             metrics = enrich(metrics_from_partials(partials, config), dim.table, dim.bytes)
             table = VersionedTable(spark, f"{folder}/serving_{i}")
-            table.upsert(metrics, 0)
+            table.upsert(metrics)
             results.append(table.read().select(F.lit(name).alias("config"), "*"))
     finally:
         partials.unpersist()

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.config import DEFAULT_METRICS, MetricsConfig
+from tickstream.operators import serving, views
 from tickstream.operators.enrich import enrich
 from tickstream.operators.frames import ingest_frames
 from tickstream.operators.metadata import Dimension
@@ -88,9 +89,14 @@ def start_anomaly_alerts(records: DataFrame, dim: Dimension | None, alerts: Vers
                          checkpoint: str, config: MetricsConfig = DEFAULT_METRICS,
                          **run_options) -> StreamingQuery:
     """Keep an alert table of anomalous windows as they form: a changed window is upserted
-    while anomalous and removed once a later version of it is not."""
+    while anomalous and removed once a later version of it is not. Normal windows without
+    an alert are not written."""
+    def alerts_only(batch: DataFrame) -> DataFrame:
+        normal = batch.where("_cleared").join(alerts.read(["row_key"]), "row_key", "left_semi")
+        return batch.where(~F.col("_cleared")).unionByName(normal)
+
     metrics = metrics_stream(records, dim, config).withColumn("_cleared", ~F.col("anomaly"))
-    sink = UpsertBatches(alerts, deleted="_cleared")
+    sink = UpsertBatches(alerts, deleted="_cleared", transform=alerts_only)
     writer = metrics.writeStream.outputMode("update").foreachBatch(sink)
     return run(writer, records.sparkSession, "anomaly_alerts", checkpoint, **run_options)
 
@@ -139,25 +145,41 @@ def start_put_writer(records: DataFrame, dim: Dimension | None, connect, checkpo
     return run(writer, records.sparkSession, "put_writer", checkpoint, **run_options)
 
 
+def dashboard_views(table: VersionedTable, now: Column) -> dict[str, DataFrame]:
+    """The dashboard's views of the serving table's latest rows, by name."""
+    snapshot = serving.typed_snapshot(serving.reverse_key_scan(table.read()))
+    return {"health": views.health_status(snapshot, now),
+            "trend": views.price_trend(snapshot, now),
+            "delta": views.price_delta(snapshot, now),
+            "distribution": views.symbol_distribution(snapshot)}
+
+
 class ViewRefresher:
-    """Recomputes the dashboard's health view from the serving table after a micro-batch
-    and keeps one row per batch under ``path`` (batch_id plus the health columns).
+    """Recomputes the dashboard's views from the serving table after a micro-batch and keeps
+    them per batch under ``path``.
 
-    ``now`` defaults to the wall clock at evaluation, as a live dashboard shows it.
+    ``now`` defaults to the wall clock at evaluation, as a live dashboard shows it. Every
+    ``compact_every`` refreshes the table is compacted, so that a refresh costs the same
+    however long the stream has run.
     """
 
-    def __init__(self, table: VersionedTable, path: str, now=None):
+    def __init__(self, table: VersionedTable, path: str, now: Column | None = None,
+                 compact_every: int = 50):
         self.table = table
         self.path = path.rstrip("/")
         self.now = now
+        self.compact_every = compact_every
+        self._refreshes = 0
 
     def __call__(self, batch_id: int) -> None:
-        from tickstream.operators import serving, views
-        snapshot = serving.typed_snapshot(serving.reverse_key_scan(self.table.read()))
+        self._refreshes += 1
+        if self._refreshes % self.compact_every == 0:
+            self.table.compact()
         now = self.now if self.now is not None else F.current_timestamp()
-        health = views.health_status(snapshot, now)
-        (health.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}"))
+        for name, view in dashboard_views(self.table, now).items():
+            (view.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*").coalesce(1)
+             .write.mode("overwrite").parquet(f"{self.path}/{name}/batch={int(batch_id)}"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch").orderBy("batch_id")
+    def read(self, spark: SparkSession, view: str = "health") -> DataFrame:
+        """A view (health, trend, delta or distribution) as it was after each batch."""
+        return spark.read.parquet(f"{self.path}/{view}").drop("batch").orderBy("batch_id")

@@ -1,7 +1,7 @@
 """``foreachBatch`` writers for the streaming jobs.
 
 Each micro-batch is persisted once, counted, and written under its batch id, so a batch
-replayed after a failure overwrites its own output and changes nothing.
+replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ log = logging.getLogger(__name__)
 BATCH_COUNTS_SCHEMA = "batch_id bigint, rows bigint, written boolean"
 
 
+def stream_id(batch: DataFrame) -> str | None:
+    """The id of the streaming query that ``batch`` belongs to. It is kept in the query's
+    checkpoint, so a restart has the same id and a new checkpoint another."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class BatchCounter:
     """Records the rows of each micro-batch as a one-row table per batch under ``path``."""
 
@@ -38,7 +44,7 @@ class BatchCounter:
 
 
 class UpsertBatches:
-    """Upsert each micro-batch into a ``VersionedTable`` as version ``batch_id``.
+    """Upsert each micro-batch into a ``VersionedTable``, once per stream and batch id.
 
     The batch is counted first and an empty batch is skipped. ``deleted`` optionally
     names a boolean column marking rows to remove from the table. ``after`` is called
@@ -63,7 +69,7 @@ class UpsertBatches:
             rows = batch.count()
             log.info("batch %d: %d changed rows", batch_id, rows)
             if rows:
-                self.table.upsert(batch, batch_id, self.deleted)
+                self.table.upsert(batch, batch_id, self.deleted, stream_id(batch))
             if self.counter is not None:
                 self.counter.record(batch, batch_id, rows, rows > 0)
         finally:
@@ -106,8 +112,3 @@ class PartitionPutWriter:
                 batch.foreachPartition(write_partition)
         finally:
             batch.unpersist()
-
-
-def only(column: str) -> Callable[[DataFrame], DataFrame]:
-    """A batch transform keeping rows where ``column`` is true."""
-    return lambda df: df.where(F.col(column))
