@@ -25,6 +25,10 @@ FRAMES = [
     ('[]', [], "array"),
     ('"just text"', [], "scalar"),
     ('not json', [], "unparseable"),
+    ('{"e":"trade","s":"AAA"} more', [], "unparseable"),
+    ('{"e":"trade","s":"AAA"}{}', [], "unparseable"),
+    ('{"e":"trade","s":"AAA"},{}', [], "unparseable"),
+    ('{"e":"trade","s":"AAA","m":{"x":1,"x":2}}', ["AAA"], "object"),
     ('', [], "unparseable"),
 ]
 
@@ -127,3 +131,8 @@ def test_feed_connection_health_against_brute_force(spark):
         assert g.no_trade_frames == sum(r[3] == '[{"e":"x"}]' for r in mine)
         assert g.records == sum(r[3].startswith("{") for r in mine)
         assert g.max_gap_ms == (max(gaps) if gaps else None)
+
+
+def test_frames_are_parsed_once(spark):
+    plan = frame_rejects(frames_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

@@ -159,3 +159,78 @@ def test_batch_progress_reports_late_rows(spark, workdir):
     # the one at 25 s for 30 and 40 s; rows are counted after map-side combining, so the
     # two late rows of the window ending at 30 s count once.
     assert data[-1].dropped_by_watermark == 4
+
+
+def test_a_new_checkpoint_overwrites_nothing(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/serving")
+    land_batches(spark, [values(BATCHES[0])], f"{workdir}/one", f"{workdir}/stage1")
+    land_batches(spark, [[trade_json(1, 5, "BBB")]], f"{workdir}/two", f"{workdir}/stage2")
+    run_metrics(spark, f"{workdir}/one", table, f"{workdir}/ck1")
+    first = table.history().count()
+    run_metrics(spark, f"{workdir}/two", table, f"{workdir}/ck2")
+    assert table.history().count() == first + 3
+    assert {r.symbol for r in table.read().collect()} == {"AAA", "BBB"}
+
+
+def test_alert_table_holds_alerts_only_and_drops_cleared_ones(spark, workdir):
+    # The range is measured against the average, which later trades at the top raise.
+    top = 100.3006
+    batches = [[trade_json(1, 100), trade_json(2, top), trade_json(3, 5, "BBB")],
+               [trade_json(4, top)] * 10 + [trade_json(5, 5, "BBB")]]
+    land_batches(spark, batches[:1], f"{workdir}/src", f"{workdir}/stage")
+    alerts = VersionedTable(spark, f"{workdir}/alerts")
+
+    def run():
+        jobs.start_anomaly_alerts(landed_log_stream(spark, f"{workdir}/src"), None, alerts,
+                                  f"{workdir}/ck", state_partitions=4).awaitTermination()
+    run()
+    assert {r.symbol for r in alerts.read().collect()} == {"AAA"}
+    land_batches(spark, batches[1:], f"{workdir}/src", f"{workdir}/stage", start=1)
+    run()
+    assert alerts.read().isEmpty()
+    assert alerts.history().where("symbol = 'BBB'").isEmpty()
+
+
+def test_every_dashboard_view_is_refreshed_per_batch(spark, workdir):
+    from pyspark.sql import functions as F
+    land_batches(spark, [values(b) for b in BATCHES[:2]], f"{workdir}/src", f"{workdir}/stage")
+    table = VersionedTable(spark, f"{workdir}/serving")
+    now = F.timestamp_millis(F.lit(T0 + 60_000))
+    refresher = jobs.ViewRefresher(table, f"{workdir}/views", now, compact_every=2)
+    jobs.start_stream_metrics(landed_log_stream(spark, f"{workdir}/src"), None, table,
+                              f"{workdir}/ck", after=refresher, state_partitions=4
+                              ).awaitTermination()
+    first = lambda view, col: [r[col] for r in refresher.read(spark, view)
+                               .where("batch_id = 0").collect()]
+    assert first("health", "loaded_rows") == [4]
+    assert sorted(first("trend", "avg_price")) == [100.5, 101.0, 101.0, 102.0]
+    assert sorted(first("delta", "price_change")) == [0.0, 0.5, 0.5, 1.5]
+    assert first("distribution", "count") == [4]
+    assert refresher.read(spark).select("batch_id").distinct().count() == 2
+
+
+def test_stream_is_configured_by_settings(spark, workdir):
+    from tickstream.streaming.__main__ import start
+    land_batches(spark, [values(BATCHES[0])], f"{workdir}/src", f"{workdir}/stage")
+    settings = {"WINDOW_DURATION": "1 minute", "WINDOW_SLIDE": "20 seconds",
+                "ANOMALY_THRESHOLD_PCT": "5", "SKIP_METADATA_JOIN": "true", "WATERMARK_DELAY": " ",
+                "TRADE_LOG_DIR": f"{workdir}/src", "CHECKPOINT_DIR": f"{workdir}/ck",
+                "SERVING_TABLE": f"{workdir}/serving"}
+    start(spark, settings, state_partitions=4).awaitTermination()
+    table = VersionedTable(spark, f"{workdir}/serving")
+    assert final_table(table) == {20: (101.0, 3), 40: (101.0, 3), 60: (101.0, 3)}
+    assert not any(r.anomaly for r in table.read().collect())
+
+
+def test_text_frames_feed_the_trade_log(spark, workdir):
+    import os
+
+    from tickstream.sources.log import frame_text_stream
+    os.makedirs(f"{workdir}/frames")
+    with open(f"{workdir}/frames/a.txt", "w") as f:  # made-up frames
+        f.write('{"e":"trade","s":"AAA"}\nPONG\n[{"e":"trade","s":"BBB"}]\n')
+    jobs.start_ingest_frames(frame_text_stream(spark, f"{workdir}/frames"), f"{workdir}/log",
+                             f"{workdir}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{workdir}/log").collect()
+    assert sorted(r.record_key for r in rows) == ["AAA", "BBB"]
+    assert all(r.received_at for r in rows)

@@ -33,6 +33,17 @@ CASES = [
     ('{"e":"tr', None, "not_object"),
     ('[{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}]', None, "not_object"),
     ('plain words', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"} more', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}{"e":"trade"}', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}} more', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"},{}', None, "not_object"),
+    ("{'e':'trade','E':1704067201000,'s':'AAA','p':'1'}", None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":true,"p":"1"}', None, "no_symbol"),
+    ('{"e":"trade","E":1704067201000,"s":{"a":1},"p":"1"}', None, "no_symbol"),
+    ('{"e":"trade","E":1704067201000,"s":["A"],"p":"1"}', None, "no_symbol"),
+    ('{"e":"trade","E":1704067201000,"s":"true","p":"1"}', 1.0, None),
+    (' {"e":"trade","E":1704067201000,"s":7,"p":"1"} \n', 1.0, None),
+    ('{"e":"x","e":"trade","E":1704067201000,"s":"AAA","p":"1"}', 1.0, None),
     ('', None, "not_object"),
     (None, None, "null_value"),
 ]

@@ -34,8 +34,15 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     shape is 'unparseable', 'array', 'envelope' (an object whose ``data`` is an object),
     'object' or 'scalar'. Unparseable frames get no payloads.
     """
-    v = F.try_parse_json(F.col("frame"))
-    parsed = frames.withColumn("_v", v)
+    # A repeated key is no reason to lose a frame: the last one counts, as in most parsers.
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the first of two array elements, a frame parses only if no text follows its JSON.
+    # The generator of one row keeps the parse from being repeated in later steps.
+    both = F.try_parse_json(F.concat(F.lit("["), "frame", F.lit(",0]")))
+    element = lambda i: F.try_variant_get(F.col("_both"), f"$[{i}]", "variant")
+    parsed = (frames.select("*", F.explode(F.array(both)).alias("_both"))
+              .withColumn("_v", F.when(element(1).isNotNull() & element(2).isNull(), element(0)))
+              .drop("_both"))
     root = _kind(F.col("_v"))
     data = F.try_variant_get(F.col("_v"), "$.data", "variant")
     shape = (F.when(F.col("_v").isNull(), F.lit("unparseable"))

@@ -21,16 +21,6 @@ SNAPSHOT_COLUMNS = ["row_key", "symbol", "window_end_ms", "event_time", "avg_pri
                     "asset_name", "risk_tier"]
 
 
-def _qualifier(name: Column) -> Column:
-    return F.regexp_replace(name, "^[^:]*:", "")
-
-
-def _cell_by_qualifier(cells: Column, qualifier: str) -> Column:
-    """Value of the cell whose name, without its family, equals ``qualifier``."""
-    hits = F.filter(F.map_entries(cells), lambda e: _qualifier(e["key"]) == F.lit(qualifier))
-    return F.try_element_at(hits, F.lit(1))["value"]
-
-
 def serving_current(puts: DataFrame) -> DataFrame:
     """Current version of every row key: row_key plus one text column per cell.
 
@@ -38,8 +28,12 @@ def serving_current(puts: DataFrame) -> DataFrame:
     One shuffle on row_key, with partial aggregation before it; repeated identical puts
     change nothing. An empty history gives no rows.
     """
-    cells = puts.select("row_key", "put_ts",
-                        *[_cell_by_qualifier(F.col("cells"), q).alias(q) for q in ALL_CELLS])
+    # Families are cut off once per put; the generator of one row keeps it that way.
+    named = F.transform(F.map_entries("cells"), lambda e: F.struct(
+        F.regexp_replace(e["key"], "^[^:]*:", "").alias("name"), e["value"].alias("value")))
+    entries = puts.select("row_key", "put_ts", F.explode(F.array(named)).alias("entries"))
+    cell = lambda q: F.get(F.filter("entries", lambda e: e["name"] == q), F.lit(0))["value"]
+    cells = entries.select("row_key", "put_ts", *[cell(q).alias(q) for q in ALL_CELLS])
     latest = [F.max_by(q, F.when(F.col(q).isNotNull(), F.col("put_ts"))).alias(q)
               for q in ALL_CELLS]
     return cells.groupBy("row_key").agg(*latest).select(*CURRENT_COLUMNS)

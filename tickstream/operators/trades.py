@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 from tickstream.functions.epoch import millis_to_timestamp
 from tickstream.functions.numbers import parse_decimal
 
-# Wire schema of a trade value; ``e`` and ``E`` differ only in case. A value that is not
-# one JSON object parses to NULL fields, and an ``E`` that is not a JSON integer to a NULL
-# event time, so validity needs nothing more. Quarantine also asks why a record failed:
-# its schema adds a column that receives the raw text of any record that did not parse
-# cleanly, which costs a second copy of the text per bad record and is kept off the
-# hot path.
-WIRE_SCHEMA = "e string, E bigint, s string, p string, q string"
-WIRE_SCHEMA_WITH_CORRUPT = WIRE_SCHEMA + ", _corrupt string"
-DECODED_TYPE = ("struct<event_type:string,event_ms:bigint,symbol:string,"
-                "price_text:string,qty_text:string>")
-DECODED_TYPE_WITH_CORRUPT = DECODED_TYPE[:-1] + ",corrupt:string>"
-_CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+# A value is parsed as the first field of an object that ends with a second one. Text after
+# the value's own JSON breaks the object or hides that field, so ``complete`` tells whether
+# the value is one whole JSON value. ``e`` and ``E`` differ only in case.
+WIRE_SCHEMA = "value struct<e:string,E:bigint,s:string,p:string,q:string>, complete int"
+DECODED_TYPE = ("struct<trade:struct<event_type:string,event_ms:bigint,symbol:string,"
+                "price_text:string,qty_text:string>,complete:int>")
 
 TRADE_COLUMNS = ["event_type", "event_ms", "symbol", "price", "qty", "event_time"]
 
@@ -35,41 +29,44 @@ TRADE_COLUMNS = ["event_type", "event_ms", "symbol", "price", "qty", "event_time
 REJECT_REASONS = ["null_value", "not_object", "not_trade", "no_symbol", "bad_price", "bad_time"]
 
 
-def decode_json(text: Column, with_corrupt: bool = False) -> Column:
+def decode_json(text: Column) -> Column:
     """Parse trade JSON text into the decoded struct (see ``DECODED_TYPE``)."""
-    if with_corrupt:
-        return F.from_json(text, WIRE_SCHEMA_WITH_CORRUPT, _CORRUPT_OPTIONS).cast(
-            DECODED_TYPE_WITH_CORRUPT)
-    return F.from_json(text, WIRE_SCHEMA).cast(DECODED_TYPE)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":1}'))
+    return F.from_json(wrapped, WIRE_SCHEMA, {"allowSingleQuotes": "false"}).cast(DECODED_TYPE)
 
 
-def decode_records(records: DataFrame, keep: Sequence[str] = (),
-                   with_corrupt: bool = False) -> DataFrame:
+def _symbol(text: Column, symbol: Column) -> Column:
+    """``symbol``, unless it is the text of a boolean, an object or an array. Only symbols
+    that look like one are looked up in the record again."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.s", "variant"))
+    looks_odd = (symbol.isin("true", "false") | symbol.startswith("{") | symbol.startswith("["))
+    return F.when(~looks_odd, symbol).when(kind == "STRING", symbol)
+
+
+def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record with the decoded wire fields, typed price, qty and event time.
 
     The parse is materialised through a one-element generator so that Catalyst cannot copy
     the JSON parse into each of the later validity filters.
     """
+    text = F.col("value").cast("string")
     parsed = records.select(
-        *keep,
-        F.inline(F.array(F.struct(
-            F.col("value").isNull().alias("value_is_null"),
-            decode_json(F.col("value").cast("string"), with_corrupt).alias("w"),
-        ))),
+        *keep, text.alias("_text"),
+        F.inline(F.array(F.struct(decode_json(text).alias("w")))),
     )
+    trade = F.col("w.trade")
     return parsed.select(
         *keep,
-        "value_is_null",
-        F.col("w").isNull().alias("no_json"),
-        F.col("w.event_type").alias("event_type"),
-        F.col("w.event_ms").alias("event_ms"),
-        F.col("w.symbol").alias("symbol"),
-        F.col("w.price_text").alias("price_text"),
-        F.col("w.qty_text").alias("qty_text"),
-        *([F.col("w.corrupt").alias("corrupt")] if with_corrupt else []),
-        parse_decimal(F.col("w.price_text")).alias("price"),
-        parse_decimal(F.col("w.qty_text")).alias("qty"),
-        millis_to_timestamp(F.col("w.event_ms")).alias("event_time"),
+        F.col("_text").isNull().alias("value_is_null"),
+        (trade.isNotNull() & F.col("w.complete").isNotNull()).alias("is_object"),
+        trade["event_type"].alias("event_type"),
+        trade["event_ms"].alias("event_ms"),
+        _symbol(F.col("_text"), trade["symbol"]).alias("symbol"),
+        trade["price_text"].alias("price_text"),
+        trade["qty_text"].alias("qty_text"),
+        parse_decimal(trade["price_text"]).alias("price"),
+        parse_decimal(trade["qty_text"]).alias("qty"),
+        millis_to_timestamp(trade["event_ms"]).alias("event_time"),
     )
 
 
@@ -77,7 +74,8 @@ def is_valid_trade() -> Column:
     """Validity of a decoded record: a whole JSON object with e exactly 'trade', a symbol,
     a price that parses and is >= 0 (NaN passes), and an event time within years 1-9999."""
     return (
-        (F.col("event_type") == F.lit("trade"))
+        F.col("is_object")
+        & (F.col("event_type") == F.lit("trade"))
         & F.col("symbol").isNotNull()
         & (F.col("price") >= F.lit(0.0))
         & F.col("event_time").isNotNull()
@@ -94,25 +92,11 @@ def clean_trades(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decoded.where(is_valid_trade()).select(*keep, *TRADE_COLUMNS)
 
 
-def _is_json_object(text: Column) -> Column:
-    parsed = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-
-
 def reject_reason() -> Column:
-    """First failed check of a decoded record, NULL for a valid trade.
-
-    A record flagged corrupt is either not one JSON object, or an object whose ``E`` is not
-    a JSON integer; only those few rows are re-parsed to tell the two apart. Blank text
-    parses to nothing and is not an object.
-    """
-    text = F.col("value_text")
-    is_object = (F.when(F.col("no_json"), F.lit(False))
-                 .when(F.col("corrupt").isNull(), F.lit(True))
-                 .otherwise(_is_json_object(text)))
+    """First failed check of a decoded record, NULL for a valid trade."""
     return (
         F.when(F.col("value_is_null"), F.lit("null_value"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~F.coalesce("is_object", F.lit(False)), F.lit("not_object"))
         .when(F.col("event_type").isNull() | (F.col("event_type") != F.lit("trade")),
               F.lit("not_trade"))
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
@@ -130,7 +114,6 @@ def trade_rejects(records: DataFrame) -> DataFrame:
     decoded = decode_records(
         records.withColumn("value_text", F.col("value").cast("string")),
         keep=["partition", "offset", "value_text"],
-        with_corrupt=True,
     )
     return (decoded.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())

@@ -110,12 +110,16 @@ def backfill(spark: SparkSession, records: DataFrame, dim: Dimension, table_path
     """Upsert the window metrics of every landed record into the serving table at
     ``table_path`` and return the table read back.
 
-    A rerun writes the same values again, so the table reads the same; NULL metadata is
+    Only rows that change the table are written, so a rerun adds nothing. NULL metadata is
     not written, so earlier values survive, whoever wrote them.
     """
     metrics = enrich(window_metrics(clean_trades(records), config), dim.table, dim.bytes)
     table = VersionedTable(spark, table_path)
-    table.upsert(metrics)
+    new, old = metrics.alias("new"), table.read().alias("old")
+    same = F.col("new.row_key") == F.col("old.row_key")
+    for c in set(metrics.columns) - {"row_key"}:
+        same &= F.col(f"new.{c}").isNull() | F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    table.upsert(new.join(old, same, "left_anti"))
     return table.read()
 
 

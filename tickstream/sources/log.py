@@ -7,6 +7,7 @@ offset, timestamp, timestampType`` rows can also be replayed from landed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.sources.tables import FEED_FRAMES_SCHEMA, TRADE_RECORDS_SCHEMA
 
@@ -46,5 +47,11 @@ def landed_frames_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def frame_text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """One row per complete feed message, from text files with one frame per line."""
-    return spark.readStream.text(path).withColumnRenamed("value", "frame")
+    """Feed frames from text files with one complete message per line, in the form of
+    landed frames: received when the file was written, identified by file and text, and
+    without a connection."""
+    file = F.col("_metadata")
+    return spark.readStream.text(path).select(
+        F.xxhash64(file["file_path"], "value").alias("frame_id"),
+        F.lit(None).cast("bigint").alias("conn_id"),
+        file["file_modification_time"].alias("received_at"), F.col("value").alias("frame"))
