@@ -92,8 +92,9 @@ def start_anomaly_alerts(records: DataFrame, dim: Dimension | None, alerts: Vers
     while anomalous and removed once a later version of it is not. Normal windows without
     an alert are not written."""
     def alerts_only(batch: DataFrame) -> DataFrame:
-        normal = batch.where("_cleared").join(alerts.read(["row_key"]), "row_key", "left_semi")
-        return batch.where(~F.col("_cleared")).unionByName(normal)
+        known = alerts.read(["row_key"]).withColumn("_known", F.lit(True))
+        return (batch.join(known, "row_key", "left")
+                .where(~F.col("_cleared") | F.col("_known")).drop("_known"))
 
     metrics = metrics_stream(records, dim, config).withColumn("_cleared", ~F.col("anomaly"))
     sink = UpsertBatches(alerts, deleted="_cleared", transform=alerts_only)
@@ -145,9 +146,8 @@ def start_put_writer(records: DataFrame, dim: Dimension | None, connect, checkpo
     return run(writer, records.sparkSession, "put_writer", checkpoint, **run_options)
 
 
-def dashboard_views(table: VersionedTable, now: Column) -> dict[str, DataFrame]:
-    """The dashboard's views of the serving table's latest rows, by name."""
-    snapshot = serving.typed_snapshot(serving.reverse_key_scan(table.read()))
+def dashboard_views(snapshot: DataFrame, now: Column) -> dict[str, DataFrame]:
+    """The dashboard's views of a snapshot of the serving table, by name."""
     return {"health": views.health_status(snapshot, now),
             "trend": views.price_trend(snapshot, now),
             "delta": views.price_delta(snapshot, now),
@@ -176,9 +176,15 @@ class ViewRefresher:
         if self._refreshes % self.compact_every == 0:
             self.table.compact()
         now = self.now if self.now is not None else F.current_timestamp()
-        for name, view in dashboard_views(self.table, now).items():
-            (view.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*").coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.path}/{name}/batch={int(batch_id)}"))
+        # All views read one snapshot, whose rows the scan limits to a few hundred.
+        snapshot = serving.typed_snapshot(serving.reverse_key_scan(self.table.read())).persist()
+        try:
+            for name, view in dashboard_views(snapshot, now).items():
+                (view.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*")
+                 .coalesce(1).write.mode("overwrite")
+                 .parquet(f"{self.path}/{name}/batch={int(batch_id)}"))
+        finally:
+            snapshot.unpersist()
 
     def read(self, spark: SparkSession, view: str = "health") -> DataFrame:
         """A view (health, trend, delta or distribution) as it was after each batch."""
