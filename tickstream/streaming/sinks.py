@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickstream.session import ship_package
 from tickstream.sinks.serving_table import VersionedTable
