@@ -17,6 +17,9 @@ FRAMES = [
     ('{"e":"trade","s":"AAA","data":{"e":"ping"}}', [], "envelope"),
     ('{"e":"trade","s":"AAA","data":"{}"}', ["AAA"], "object"),
     ('{"e":"trade","s":7}', ["7"], "object"),
+    ('{"e":"trade","s":7.50}', ["7.50"], "object"),
+    ('[1,{"x":[2]},{"e":"trade","s":1e3}]', ["1e3"], "array"),
+    ('{"data":{"s":-0.0,"e":"trade"}}', ["-0.0"], "envelope"),
     ('{"e":"trade","s":true}', ["true"], "object"),
     ('{"e":"trade","s":""}', [], "object"),
     ('{"e":"trade","s":null}', [], "object"),
@@ -72,8 +75,8 @@ def test_unwrap_frames_keeps_every_object_payload(spark):
     assert got[(2, 0)] == "trade" and got[(2, 3)] == "trade"
     assert (2, 1) not in got and (2, 2) not in got
     assert got[(4, 0)] == "ping"
-    assert got[(11, 0)] is None
-    assert (13, 0) not in got
+    assert got[(14, 0)] is None
+    assert (16, 0) not in got
 
 
 def test_feed_replays_against_brute_force(spark):

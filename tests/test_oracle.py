@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tickstream.plans import log_jobs, metrics_jobs, serving_jobs
+from tickstream.plans import (archive_jobs, dashboard_jobs, log_jobs, metrics_jobs,
+                              serving_jobs)
 from tickstream.plans import metrics_sql as msql
 from tickstream.plans import serving_sql as ssql
 
@@ -49,6 +50,11 @@ CASES = [
     (serving_jobs.symbol_distribution_job, ssql.SYMBOL_DISTRIBUTION_SQL, ["symbol"]),
     (serving_jobs.symbol_distribution_full_job, ssql.SYMBOL_DISTRIBUTION_FULL_SQL, ["symbol"]),
     (serving_jobs.symbol_freshness_job, ssql.SYMBOL_FRESHNESS_SQL, ["symbol"]),
+    (archive_jobs.trade_archive_job, msql.TRADE_ARCHIVE_SQL, ["topic", "partition", "offset"]),
+    (archive_jobs.trade_candles_job, msql.PRICE_CANDLES_SQL, ["span", "symbol", "start"]),
+    (dashboard_jobs.log_to_dashboard_job, msql.DASHBOARD_ENTRIES_SQL,
+     ["view", "symbol", "event_time"]),
+    (dashboard_jobs.serving_reenrich_job, ssql.CHANGED_METADATA_SQL, ["row_key"]),
 ]
 
 

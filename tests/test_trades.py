@@ -92,3 +92,10 @@ def test_e_and_upper_e_are_distinct_fields(spark):
 def test_json_is_parsed_once(spark):
     plan = clean_trades(records(spark, [CASES[0][0]]))._jdf.queryExecution().executedPlan()
     assert plan.toString().count("from_json") == 1
+
+
+def test_numeric_symbols_keep_their_text(spark):
+    values = ['{"e":"trade","E":1,"x":{"s":2.0},"s": %s,"p":"1"}' % s
+              for s in ("7.50", "1e3", "12", '"007"', '"7.50"', '"1INCH"')]
+    assert [r.symbol for r in clean_trades(records(spark, values)).collect()] == [
+        "7.50", "1e3", "12", "007", "7.50", "1INCH"]

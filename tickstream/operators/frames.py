@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.epoch import floor_div
+from tickstream.functions.symbols import quote_numeric_symbols
 
 FRAME_SHAPES = ["unparseable", "array", "envelope", "object", "scalar"]
 
@@ -85,7 +86,7 @@ def _exploded(frames: DataFrame) -> DataFrame:
     filter below the parse, which would parse every frame a second time; frames without
     payloads are dropped after it instead."""
     return (parse_frames(frames)
-            .select("frame_id", "received_at",
+            .select("frame_id", "received_at", "frame", "shape",
                     F.posexplode_outer("payloads").alias("position", "payload"))
             .where(F.col("position").isNotNull())
             .withColumn("position", F.col("position").cast("int")))
@@ -102,13 +103,27 @@ def unwrap_frames(frames: DataFrame) -> DataFrame:
                           F.to_json("payload").alias("payload"))
 
 
+def _symbol_text() -> Column:
+    """The symbol of an exploded payload. A number keeps the text it has in the frame
+    (``7.50``): only then is the frame read again, with such numbers in quotes."""
+    quoted = quote_numeric_symbols(F.col("frame"))
+    payload = (F.when(F.col("shape") == "array",
+                      F.get(F.from_json(quoted, "array<string>"), F.col("position")))
+               .when(F.col("shape") == "envelope", F.from_json(quoted, "data string")["data"])
+               .otherwise(quoted))
+    text = F.try_variant_get(F.col("payload"), "$.s", "string")
+    kind = _kind(F.try_variant_get(F.col("payload"), "$.s", "variant"))
+    return F.when(kind.isin("STRING", "BOOLEAN"), text).otherwise(
+        F.coalesce(F.from_json(payload, "s string")["s"], text))
+
+
 def ingest_frames(frames: DataFrame) -> DataFrame:
     """Keyed trade records for the log: frame_id, position, received_at, record_key,
     record_value. Replayed frames publish again."""
     trades = _exploded(frames).where(is_trade_payload(F.col("payload")))
     return trades.select(
         "frame_id", "position", "received_at",
-        F.try_variant_get(F.col("payload"), "$.s", "string").alias("record_key"),
+        _symbol_text().alias("record_key"),
         F.to_json("payload").alias("record_value"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.epoch import millis_to_timestamp
 from tickstream.functions.numbers import parse_decimal
+from tickstream.functions.symbols import quote_numeric_symbols
 
 # A value is parsed as the first field of an object that ends with a second one. Text after
 # the value's own JSON breaks the object or hides that field, so ``complete`` tells whether
@@ -36,11 +37,14 @@ def decode_json(text: Column) -> Column:
 
 
 def _symbol(text: Column, symbol: Column) -> Column:
-    """``symbol``, unless it is the text of a boolean, an object or an array. Only symbols
-    that look like one are looked up in the record again."""
+    """``symbol``, with a number as it is written in the record, unless it is the text of a
+    boolean, an object or an array. Only symbols that look like one of these are looked up in
+    the record again."""
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.s", "variant"))
     looks_odd = (symbol.isin("true", "false") | symbol.startswith("{") | symbol.startswith("["))
-    return F.when(~looks_odd, symbol).when(kind == "STRING", symbol)
+    written = F.get_json_object(quote_numeric_symbols(text), "$.s")
+    return (F.when(looks_odd, F.when(kind == "STRING", symbol))
+            .when(symbol.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), written).otherwise(symbol))
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

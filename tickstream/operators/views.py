@@ -151,6 +151,15 @@ def symbol_distribution(snapshot: DataFrame, k: int = TOP_SYMBOLS) -> DataFrame:
         "bar_pct", F.greatest(F.col("pct"), F.lit(MIN_BAR_PCT)))
 
 
+def dashboard_views(snapshot: DataFrame, now: Column,
+                    horizon_s: int | None = CHART_HORIZON_S) -> dict[str, DataFrame]:
+    """The dashboard's views of a snapshot of the serving table, by name."""
+    return {"health": health_status(snapshot, now),
+            "trend": price_trend(snapshot, now, horizon_s),
+            "delta": price_delta(snapshot, now, horizon_s),
+            "distribution": symbol_distribution(snapshot)}
+
+
 # Display names of the snapshot's columns, as the dashboard's table of latest rows shows
 # them.
 DISPLAY_LABELS = {

@@ -7,7 +7,7 @@ from __future__ import annotations
 # Decoded trade fields and validity of every landed record.
 _DECODED = r"""
 decoded AS (
-  SELECT r."partition" AS part, r."offset" AS off, r."timestamp" AS arrival, d.*
+  SELECT r.topic, r."partition" AS part, r."offset" AS off, r."timestamp" AS arrival, d.*
   FROM trade_records r,
   LATERAL (SELECT
       decode(r.value) AS txt,
@@ -213,3 +213,45 @@ SELECT c.symbol, c.trades, sp.listed_as
 FROM counts c
 LEFT JOIN spell sp ON upper(regexp_replace(c.symbol, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) = sp.norm
 WHERE c.symbol NOT IN (SELECT symbol FROM meta)"""
+
+_ARCHIVE = _DECODED + """,
+copies AS (
+  SELECT *, count(*) OVER (PARTITION BY txt) AS copies,
+         row_number() OVER (PARTITION BY txt ORDER BY arrival, topic, part, off) AS n
+  FROM checked WHERE ok),
+archive AS (
+  SELECT topic, part AS "partition", off AS "offset", arrival AS first_arrival, copies,
+         CAST(make_timestamp(e_ms * 1000) AS DATE) AS day, e_ms AS event_ms, s AS symbol,
+         price, qty, make_timestamp(e_ms * 1000) AS event_time
+  FROM copies WHERE n = 1)"""
+
+TRADE_ARCHIVE_SQL = "WITH " + _ARCHIVE + " SELECT * FROM archive"
+
+PRICE_CANDLES_SQL = "WITH " + _ARCHIVE + """,
+spans AS (SELECT * FROM (VALUES ('1m', 'minute'), ('1h', 'hour'), ('1d', 'day')) v(span, unit)),
+trades AS (
+  SELECT span, symbol, CAST(date_trunc(unit, event_time) AS TIMESTAMP) AS start, price,
+         CASE WHEN isfinite(qty) AND qty > 0 THEN qty END AS traded,
+         row(event_ms, first_arrival, topic, "partition", "offset") AS place
+  FROM archive, spans WHERE isfinite(price))
+SELECT span, symbol, start, arg_min(price, place) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, place) AS close, count(*) AS trades,
+       coalesce(sum(traded), 0) AS volume, sum(price * traded) / sum(traded) AS vwap
+FROM trades GROUP BY span, symbol, start"""
+
+# Entries of the dashboard's views over the serving table of the whole log.
+DASHBOARD_ENTRIES_SQL = f"""
+WITH stored AS ({ENRICHED_WINDOW_METRICS_SQL}),
+price AS (
+  SELECT symbol, make_timestamp(window_end_ms * 1000) AS event_time, avg_price AS value,
+         first_value(avg_price) OVER (PARTITION BY symbol ORDER BY window_end_ms) AS base
+  FROM stored WHERE NOT isnan(avg_price)),
+top AS (SELECT symbol, count(*) AS n FROM stored GROUP BY symbol ORDER BY n DESC, symbol LIMIT 5)
+SELECT 'price' AS view, symbol, event_time, value, base FROM price
+UNION ALL
+SELECT 'health', NULL, coalesce((SELECT max(event_time) FROM price),
+                                (SELECT max("timestamp") AT TIME ZONE 'UTC' FROM trade_records)),
+       (SELECT count(DISTINCT symbol) FROM stored), NULL
+UNION ALL
+SELECT 'distribution', symbol, NULL, trunc(n / (SELECT count(*) FROM stored) * 100.0), NULL
+FROM top"""

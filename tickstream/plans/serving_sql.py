@@ -126,3 +126,15 @@ a AS (SELECT *, CAST(trunc(((SELECT now_us FROM now_t) - latest_us) / 1000000.0)
 SELECT symbol, make_timestamp(latest_us) AS latest_event, age_s,
        CASE WHEN age_s >= 0 THEN CAST(100 - least(age_s, 100) AS INTEGER) END AS freshness
 FROM a"""
+
+# Cells that the asset list changes in stored rows.
+CHANGED_METADATA_SQL = "WITH " + _CURRENT + """,
+lines AS (SELECT DISTINCT ON (line_no) * FROM asset_metadata),
+listed AS (
+  SELECT symbol, any_value(asset_name) AS name, any_value(risk_tier) AS tier
+  FROM lines WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) = 1),
+changed AS (
+  SELECT row_key, CASE WHEN name IS DISTINCT FROM asset_name THEN name END AS asset_name,
+         CASE WHEN tier IS DISTINCT FROM risk_tier THEN tier END AS risk_tier
+  FROM current JOIN listed USING (symbol))
+SELECT * FROM changed WHERE asset_name IS NOT NULL OR risk_tier IS NOT NULL"""

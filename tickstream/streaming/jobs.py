@@ -146,14 +146,6 @@ def start_put_writer(records: DataFrame, dim: Dimension | None, connect, checkpo
     return run(writer, records.sparkSession, "put_writer", checkpoint, **run_options)
 
 
-def dashboard_views(snapshot: DataFrame, now: Column) -> dict[str, DataFrame]:
-    """The dashboard's views of a snapshot of the serving table, by name."""
-    return {"health": views.health_status(snapshot, now),
-            "trend": views.price_trend(snapshot, now),
-            "delta": views.price_delta(snapshot, now),
-            "distribution": views.symbol_distribution(snapshot)}
-
-
 class ViewRefresher:
     """Recomputes the dashboard's views from the serving table after a micro-batch and keeps
     them per batch under ``path``.
@@ -179,7 +171,7 @@ class ViewRefresher:
         # All views read one snapshot, whose rows the scan limits to a few hundred.
         snapshot = serving.typed_snapshot(serving.reverse_key_scan(self.table.read())).persist()
         try:
-            for name, view in dashboard_views(snapshot, now).items():
+            for name, view in views.dashboard_views(snapshot, now).items():
                 (view.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*")
                  .coalesce(1).write.mode("overwrite")
                  .parquet(f"{self.path}/{name}/batch={int(batch_id)}"))
