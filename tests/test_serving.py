@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickstream.functions.cells import encode_cells
 from tickstream.operators import serving, views
+from tickstream.sinks.put_store import PutFileStore
 from tickstream.sinks.serving_table import VersionedTable
 
 from tests.helpers import T0
@@ -206,3 +208,12 @@ def test_compaction_keeps_the_current_rows(spark, workdir):
     table.compact(leave=0)
     assert current(table) == {"A": (7.0, "High")} and table.history().count() == 1
     assert current(table.compact_to(f"{workdir}/copy")) == current(table)
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_put_store_takes_local_paths_in_every_form(workdir, prefix):
+    connection = PutFileStore(prefix + workdir)(3, 0)
+    connection.put("A#1", {"m:symbol": "A"})
+    connection.close()
+    (row,) = pq.read_table(f"{workdir}/batch_id=3/part-00000.parquet", partitioning=None).to_pylist()
+    assert (row["row_key"], row["cells"]) == ("A#1", [("m:symbol", "A")])

@@ -9,9 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tickstream.plans import frame_jobs, log_jobs, metrics_jobs, serving_jobs
+from tickstream.plans import (archive_jobs, dashboard_jobs, frame_jobs, log_jobs, metrics_jobs,
+                              serving_jobs)
 
-_MODULES = (metrics_jobs, log_jobs, frame_jobs, serving_jobs)
+_MODULES = (metrics_jobs, log_jobs, frame_jobs, serving_jobs, archive_jobs, dashboard_jobs)
 
 
 def jobs() -> dict:
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tickstream", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet at this path")
+    parser.add_argument("--out", help="write the result as Parquet at this new path")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 
+from tickstream.session import local_path
+
 PUT_SCHEMA = pa.schema([
     ("row_key", pa.string()),
     ("put_ts", pa.timestamp("us", tz="UTC")),
@@ -26,8 +28,8 @@ class PutFileConnection:
     """Buffers puts and writes them as row groups of one Parquet file."""
 
     def __init__(self, path: str, batch_id: int, partition_id: int, flush_rows: int = 50_000):
-        filesystem, root = pafs.FileSystem.from_uri(path) if "://" in path else (
-            pafs.LocalFileSystem(), path)
+        local = local_path(path)
+        filesystem, root = (pafs.LocalFileSystem(), local) if local else pafs.FileSystem.from_uri(path)
         folder = f"{root.rstrip('/')}/batch_id={batch_id}"
         filesystem.create_dir(folder, recursive=True)
         self._writer = pq.ParquetWriter(f"{folder}/part-{partition_id:05d}.parquet",
