@@ -47,7 +47,7 @@ def log_partition(key, partitions: int):
 
 def land(records: DataFrame, path: str, topic: str = LOG_TOPIC, partitions: int = 3) -> None:
     """Land key/value records (with an arrival ``timestamp``) as Parquet in the log's
-    columns, one folder per log partition. Offsets are left to the log (NULL here)."""
+    columns at a new path, one folder per log partition. Offsets are left to the log (NULL here)."""
     landed = records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -56,4 +56,4 @@ def land(records: DataFrame, path: str, topic: str = LOG_TOPIC, partitions: int
         F.lit(None).cast("bigint").alias("offset"),
         F.col("timestamp"),
         F.lit(0).alias("timestampType"))
-    landed.write.mode("overwrite").partitionBy("partition").parquet(path)
+    landed.write.partitionBy("partition").parquet(path)
