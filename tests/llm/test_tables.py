@@ -129,34 +129,47 @@ def test_vector_links_equal_comparing_all_pairs(spark):
 def brute_line_dedup(docs, least_chars=40):
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
-        lines = line_pieces(text)
+        lines, closing = line_pieces(text)
         keys = [x.rstrip(" \t\n\r\x0b\x0c") for x in lines]
-        cut, own = set(), []
+        covered = [False] * (len(lines) + 1)
         for i in range(len(lines) - 2):
             window = tuple(keys[i:i + 3])
             if sum(map(len, lines[i:i + 3])) < least_chars:
                 continue
             if window in seen:
-                cut.update((i, i + 1, i + 2))
+                covered[i:i + 3] = [True] * 3
             seen.add(window)
+        cut, first = set(), None
+        for i, c in enumerate(covered):
+            if c and first is None:
+                first = i
+            elif not c and first is not None:
+                part = "".join(lines[first:i])
+                ends = [k for k in range(first - 1, i) if k < 0 or closing[k]]
+                if len(part.split()) >= 25 or (len(ends) > 3 and len(part) >= least_chars):
+                    cut.update(range(first, i))
+                first = None
         out[doc_id] = ("".join(x for i, x in enumerate(lines) if i not in cut), len(cut))
     return out
 
 
 def line_pieces(text):
-    """Lines end at a line break, after a word with a sentence mark, or after 25 words."""
-    lines, words = [""], 0
-    for part in re.findall(r"[^\x20\x09-\x0D]+|[\x20\x09\x0B-\x0D]+|\n", text):
-        word = not re.match(r"[\x20\x09-\x0D]", part)
-        if word and (words == 25 or re.search(r"[.!?][\x20\x09\x0B-\x0D]+$", lines[-1])):
-            lines.append("")
-            words = 0
-        lines[-1] += part
-        words += word
-        if part == "\n":
-            lines.append("")
-            words = 0
-    return lines if lines[-1] else lines[:-1]
+    """Lines, and whether each closes a sentence. They end at a line break, after a word with a
+    sentence mark, and after the word with the smallest hash of 12 in a row within a sentence."""
+    words = re.findall(r"\s*\S+\s*", text)
+    closing = [bool(re.search(r"[.!?]\s*$|\n\s*$", w)) for w in words]
+    closing[-1:] = [True] * bool(words)
+    # The hash's low 32 bits, as a signed number.
+    order = [(xxhash.xxh64_intdigest(w.encode(), 42) + 2**31) % 2**32 for w in words]
+    ends, start = set(), 0
+    for stop in [i for i, c in enumerate(closing) if c]:
+        ends.add(stop)
+        for a in range(start, stop - 11):
+            ends.add(min(range(a, a + 12), key=lambda i: (order[i], i)))
+        start = stop + 1
+    ends = sorted(ends)
+    return (["".join(words[a + 1:b + 1]) for a, b in zip([-1, *ends], ends)],
+            [closing[e] for e in ends])
 
 
 def test_line_dedup_equals_going_through_the_documents_in_order(spark):
@@ -185,6 +198,23 @@ def test_a_passage_of_fifty_words_goes_wherever_it_stands(spark):
     assert got[1] == texts[1].replace(passage + "\n", "")
 
 
+def test_a_long_passage_goes_from_the_middle_of_sentences(spark):
+    rng = random.Random(2)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    passages = [words(50) for _ in range(40)]
+    docs = [(i, f"{words(rng.randrange(1, 30))} {p} {words(rng.randrange(1, 30))}", "")
+            for i, p in enumerate(passages * 2)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(docs, DOCS)).collect()}
+    for i, text, _ in docs:
+        left = set(got[i].split())
+        if i < 40:
+            assert got[i] == text
+        else:
+            assert sum(w not in left for w in passages[i - 40].split()) >= 25
+            assert left >= set(text.split()) - set(passages[i - 40].split())
+
+
 def test_line_dedup_of_odd_rows(spark):
     long = "A line that is repeated very often.\n" * 5000
     rows = [(None, "x" * 90, "s"), (1, None, None), (2, "", "s"), (3, long, "s"), (4, long, "s"),

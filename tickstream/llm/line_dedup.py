@@ -2,26 +2,64 @@
 one, already has.
 
 Three consecutive lines form a window; windows overlap. Of every window that occurs more
-than once, all occurrences but the first are covered, and the covered lines are cut out.
-A line ends at a line break, at the end of a sentence or after 25 words, so that a passage
-of over 50 words spans at least three lines wherever it stands.
+than once, all occurrences but the first are covered, and covered lines that follow each
+other form a stretch, which is cut out if it is long enough.
+A line ends at a line break and at the end of a sentence. In longer sentences the words
+decide: a line also ends after the word with the smallest hash of any 12 in a row. Two
+copies of a passage thus have the same lines after 12 words at most, whatever stands before
+them, and every 50 words hold three whole lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD, _GAP = r"[^\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]"
-#: Up to 24 words that end no sentence, one more word, and the white space after them.
-_LINE = rf"{_GAP}*+(?:{_WORD}++(?<![.!?]){_GAP}*+){{0,24}}{_WORD}*+{_GAP}*+\n?+"
+from tickstream.llm.lineage import written_out
+
+_WORD, _SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
+_GAP = r"[\x20\x09\x0B-\x0D]"
+#: Words up to one that ends a sentence or stands before a line break, with all white space.
+_SENTENCE = rf"{_SPACE}*+{_WORD}++(?:(?<![.!?]){_GAP}++{_WORD}++)*+{_SPACE}*+"
+_SPACED_WORD = rf"{_SPACE}*+{_WORD}++{_SPACE}*+"
+_SENTENCE_END = rf"[.!?\n]{_SPACE}*+\z"
 _BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 3
+#: Of so many words in a row, the one with the smallest hash ends a line.
+REACH = 12
+#: A covered stretch of so many words is cut even if it holds no three whole sentences. Of 50
+#: words in a row, 12 at most stay uncovered at either side.
+LEAST_WORDS = 25
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _lines_of_words(words: Column) -> Column:
+    """The lines of a sentence of more than ``REACH`` words."""
+    # The hash stands above the word's number, so the smallest key also tells the place. The
+    # last word ends a line anyway.
+    keys = F.transform(words, lambda w, i: F.shiftleft(F.xxhash64(w), 32) + i + 1)
+    ends = lambda k: F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(
+        F.sequence(F.lit(1), F.size(words) - REACH),
+        lambda i: F.array_min(F.slice(k, i, F.lit(REACH))).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")),
+        F.array(F.size(words))))
+    line = lambda e: lambda end, i: F.array_join(
+        F.slice(words, F.get(e, i) + 1, end - F.get(e, i)), "")
+    return _with(_with(keys, ends), lambda e: F.transform(F.slice(e, F.lit(2), F.size(e)), line(e)))
 
 
 def split_lines(text: Column) -> Column:
-    """The text's lines with their white space; joined, they give the text back."""
-    return F.regexp_extract_all(text, F.lit(_LINE), F.lit(0))
+    """The text's lines with their white space; joined, they give the text back, unless it
+    is blank."""
+    lines = lambda sentence: F.when(F.length(sentence) <= 2 * REACH, F.array(sentence)).otherwise(
+        _with(F.regexp_extract_all(sentence, F.lit(_SPACED_WORD), F.lit(0)),
+              lambda w: F.when(F.size(w) <= REACH, F.array(sentence)).otherwise(_lines_of_words(w))))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(0)), lines))
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -29,27 +67,25 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> D
     same text has the window before (``again``)."""
     line = lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(_BLANKS))).alias("hash"),
                               F.length(x).alias("chars"))
-    # A generator of one row keeps the split from being evaluated once per use.
-    lines = docs.select(
+    # A generator of one row keeps its array from being computed once per use.
+    lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
         F.explode(F.array(F.transform(split_lines(F.col(text_col)), line))).alias("l"))
-    at = lambda i, k, field: F.get("l", i + k)[field]
-    window = lambda i: F.struct(
-        F.xxhash64(*[at(i, k, "hash") for k in range(WINDOW)]).alias("window"),
-        i.alias("start"), sum(at(i, k, "chars") for k in range(WINDOW)).alias("chars"))
-    # The split ends with an empty line, which belongs to no window.
-    ordered = (lines.where(F.size("l") > WINDOW)
-               .select("id", "text_hash", F.explode(F.array(F.sort_array(F.transform(
-                   F.sequence(F.lit(0), F.size("l") - (WINDOW + 1)), window)))).alias("w")))
+    at = lambda i, field: [F.get("l", i + k)[field] for k in range(WINDOW)]
+    window = lambda i: F.when(sum(at(i, "chars")) >= least_chars, F.xxhash64(*at(i, "hash")))
+    # Splitting is most of the work, and the windows are used twice.
+    hashes = written_out(lines.where(F.size("l") >= WINDOW).select(
+        "id", "text_hash",
+        F.transform(F.sequence(F.lit(0), F.size("l") - WINDOW), window).alias("w")))
+    ordered = hashes.select("id", "text_hash", F.explode(F.array(F.sort_array(F.transform(
+        "w", lambda x, i: F.struct(x.alias("window"), i.alias("start")))))).alias("w"))
     again = lambda x, i: F.struct(x.window.alias("window"), x.start.alias("start"),
-                                  x.chars.alias("chars"),
                                   F.get("w", i - 1).window.eqNullSafe(x.window).alias("again"))
     return ordered.select("id", "text_hash", F.inline(F.transform("w", again))) \
-        .where(F.col("chars") >= least_chars).drop("chars")
+        .where("window is not null")
 
 
-def covered_lines(docs: DataFrame, id_col: str, text_col: str,
-                  least_chars: int = 40) -> DataFrame:
+def covered_lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
     """Per text with repeated windows: id, text hash and ``runs``, the merged stretches of
     covered lines as (first, end) with the end left out."""
     windows = _windows(docs, id_col, text_col, least_chars)
@@ -65,23 +101,38 @@ def covered_lines(docs: DataFrame, id_col: str, text_col: str,
         opens.alias("first"), F.transform(ends, lambda x: x + WINDOW).alias("end")).alias("runs"))
 
 
+def _long_enough(run: Column, lines: Column, least_chars: int) -> Column:
+    """Whether a stretch holds ``LEAST_WORDS`` words, or three whole sentences or lines of the
+    text with ``least_chars`` characters."""
+    text = F.array_join(F.slice(lines, run.first + 1, run.end - run.first), "")
+    count = lambda pattern: F.size(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    cut_before = (run.first > 0) & ~F.get(lines, run.first - 1).rlike(_SENTENCE_END)
+    cut_after = (run.end < F.size(lines)) & ~F.get(lines, run.end - 1).rlike(_SENTENCE_END)
+    whole = count(_SENTENCE) - cut_before.cast("int") - cut_after.cast("int")
+    return (((F.length(text) >= least_chars) & (F.coalesce(whole, F.lit(0)) >= WINDOW))
+            | (count(_SPACED_WORD) >= LEAST_WORDS))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         least_chars: int = 40) -> DataFrame:
     """``docs`` with repeated passages cut from ``text_col``, and ``__removed``, the number
     of lines cut.
 
-    The smallest id keeps a passage. Windows of under ``least_chars`` characters never
-    count as repeated. Every row stays: a text that is all repeated becomes empty; NULL
-    texts, empty texts and texts of under three lines are unchanged. Rows with a NULL id,
-    and repeated rows of one id and text, do not count as later than each other.
+    The smallest id keeps a passage. Windows of under ``least_chars`` characters never count, and
+    passages stay that are of under 25 words that hold no three whole sentences or lines of the text.
+    Every row stays: a text that is all repeated becomes empty; NULL texts, empty texts and
+    texts of under three lines are unchanged. Rows with a NULL id, and repeated rows of one
+    id and text, do not count as later than each other.
     """
     covered = covered_lines(docs, id_col, text_col, least_chars).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__hash"),
-        F.col("runs").alias("__runs"))
+        F.col("runs").alias("__covered"))
     joined = docs.join(covered, (F.col(id_col) == F.col("__id"))
                        & (F.xxhash64(text_col) == F.col("__hash")), "left")
-    lines = F.when(F.col("__runs").isNotNull(), split_lines(F.col(text_col)))
-    split = joined.withColumn("__lines", F.explode(F.array(lines)))
+    lines = F.when(F.col("__covered").isNotNull(), split_lines(F.col(text_col)))
+    split = joined.withColumn("__lines", F.explode(F.array(lines))).withColumn(
+        "__runs", F.explode(F.array(F.filter(
+            "__covered", lambda r: _long_enough(r, F.col("__lines"), least_chars)))))
     # Between two runs, and before the first and after the last, lines are kept.
     kept_from = F.concat(F.array(F.lit(0)), F.col("__runs.end"))
     kept_to = F.concat(F.col("__runs.first"), F.array(F.size("__lines")))
