@@ -134,8 +134,6 @@ def brute_line_dedup(docs, least_chars=40):
         covered = [False] * (len(lines) + 1)
         for i in range(len(lines) - 2):
             window = tuple(keys[i:i + 3])
-            if sum(map(len, lines[i:i + 3])) < least_chars:
-                continue
             if window in seen:
                 covered[i:i + 3] = [True] * 3
             seen.add(window)
@@ -215,6 +213,17 @@ def test_a_long_passage_goes_from_the_middle_of_sentences(spark):
             assert left >= set(text.split()) - set(passages[i - 40].split())
 
 
+def test_passages_of_short_lines_go_and_short_phrases_stay(spark):
+    menu = "".join(f"- item {i}\n" for i in range(60))
+    verse = " ".join(f"W{i}." for i in range(60))
+    phrase = "at the end of a long day by the quiet river"
+    texts = [f"Menu\n{menu}{verse} Once {phrase} they met.",
+             f"Dishes\n{menu}Other\n{verse} Nobody was {phrase} when it rained."]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: f"Dishes\nOther\nNobody was {phrase} when it rained."}
+
+
 def test_line_dedup_of_odd_rows(spark):
     long = "A line that is repeated very often.\n" * 5000
     rows = [(None, "x" * 90, "s"), (1, None, None), (2, "", "s"), (3, long, "s"), (4, long, "s"),

@@ -62,17 +62,15 @@ def split_lines(text: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(0)), lines))
 
 
-def _windows(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
+def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per window: id, text hash, ``start`` line, ``window`` hash, and whether the
     same text has the window before (``again``)."""
-    line = lambda x: F.struct(F.xxhash64(F.rtrim(x, F.lit(_BLANKS))).alias("hash"),
-                              F.length(x).alias("chars"))
     # A generator of one row keeps its array from being computed once per use.
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-        F.explode(F.array(F.transform(split_lines(F.col(text_col)), line))).alias("l"))
-    at = lambda i, field: [F.get("l", i + k)[field] for k in range(WINDOW)]
-    window = lambda i: F.when(sum(at(i, "chars")) >= least_chars, F.xxhash64(*at(i, "hash")))
+        F.explode(F.array(F.transform(split_lines(F.col(text_col)), lambda x: F.xxhash64(
+            F.rtrim(x, F.lit(_BLANKS)))))).alias("l"))
+    window = lambda i: F.xxhash64(*[F.get("l", i + k) for k in range(WINDOW)])
     # Splitting is most of the work, and the windows are used twice.
     hashes = written_out(lines.where(F.size("l") >= WINDOW).select(
         "id", "text_hash",
@@ -81,14 +79,13 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> D
         "w", lambda x, i: F.struct(x.alias("window"), i.alias("start")))))).alias("w"))
     again = lambda x, i: F.struct(x.window.alias("window"), x.start.alias("start"),
                                   F.get("w", i - 1).window.eqNullSafe(x.window).alias("again"))
-    return ordered.select("id", "text_hash", F.inline(F.transform("w", again))) \
-        .where("window is not null")
+    return ordered.select("id", "text_hash", F.inline(F.transform("w", again)))
 
 
-def covered_lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
+def covered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per text with repeated windows: id, text hash and ``runs``, the merged stretches of
     covered lines as (first, end) with the end left out."""
-    windows = _windows(docs, id_col, text_col, least_chars)
+    windows = _windows(docs, id_col, text_col)
     repeated = (windows.groupBy("window")
                 .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
@@ -118,13 +115,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with repeated passages cut from ``text_col``, and ``__removed``, the number
     of lines cut.
 
-    The smallest id keeps a passage. Windows of under ``least_chars`` characters never count, and
-    passages stay that are of under 25 words that hold no three whole sentences or lines of the text.
+    The smallest id keeps a passage. Passages of under ``least_chars`` characters stay, and
+    so do those of under 25 words that hold no three whole sentences or lines of the text.
     Every row stays: a text that is all repeated becomes empty; NULL texts, empty texts and
     texts of under three lines are unchanged. Rows with a NULL id, and repeated rows of one
     id and text, do not count as later than each other.
     """
-    covered = covered_lines(docs, id_col, text_col, least_chars).select(
+    covered = covered_lines(docs, id_col, text_col).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__hash"),
         F.col("runs").alias("__covered"))
     joined = docs.join(covered, (F.col(id_col) == F.col("__id"))
