@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm import byte_bpe, line_dedup, mixing, quality_classifier, simhash
+from tickstream.llm.lineage import written_out
 from tickstream.session import run_folder
 from tickstream.sinks.tables import write_table
 from tickstream.sources.tables import read_table
@@ -25,11 +26,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. Documents without
-    an id go: nothing could name them in a group."""
-    kept = (simhash.near_duplicates(docs).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near duplicates, one document: that with the smallest id, or any if
+    none has an id."""
+    # Ids may be missing or repeated; row numbers, once written, name each row.
+    rows = written_out(docs.withColumn("__row", F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = (simhash.near_duplicates(rows, "__row").join(rows.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickstream.llm import embedding_dedup, line_dedup, mixing, simhash, url_filter
 from tickstream.llm.buckets import paired_blocks
 from tickstream.llm.components import connected_components
@@ -100,6 +101,15 @@ def test_simhash_of_odd_rows(spark):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in "abcd")
+    rows = [(None, a, "s"), (7, b, "s"), (3, b, "s"), (3, b, "t"), (None, b, "s"), (None, c, "s"),
+            (None, c, "s"), (3, d, "s")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (3, b), (None, c), (3, d)])
+
+
 def test_vector_links_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
