@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import (byte_bpe, embedding_dedup, line_dedup, mixing, pii,
-                            quality_classifier, quality_rules, simhash, token_files, url_filter)
+from tickstream.llm import (alignment, byte_bpe, embedding_dedup, line_dedup, mixing, pii,
+                            quality_classifier, quality_rules, sharding, simhash, token_files,
+                            url_filter, vector_codes)
+from tickstream.llm.lineage import written_out
+from tickstream.operators.enrich import broadcast_if_small
 from tickstream.session import run_folder
 from tickstream.sources.tables import read_table
 
@@ -83,3 +88,39 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path)
     return token_files.read_documents(spark, path)
+
+
+def shard_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into 16 shards of equal row counts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard_rows(docs, 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        F.col("__shard").alias("shard"), F.col("__slot").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned, and how common their links are."""
+    aligned = alignment.align_texts(read_table(spark, data_dir, "documents"), ["doc_id"])
+    groups = F.when(F.col("__groups") == "", "").otherwise(F.sha2("__groups", 256))
+    links = F.size("__links").cast("bigint")
+    return alignment.rate_links(aligned.select(
+        "doc_id", F.col("__n_a").alias("n_a"), F.col("__n_b").alias("n_b"),
+        links.alias("n_groups"), links.alias("n_links"), groups.alias("groups_sha256"), "__links"
+    )).select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.col("__n_best").alias("n_best"),
+              F.col("__count_sum").alias("count_sum"), "groups_sha256")
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 indexes, with its error and that of its label."""
+    coded, books = vector_codes.code_vectors(read_table(spark, data_dir, "embeddings"),
+                                             keep=("label",))
+    coded = written_out(coded)
+    errors = broadcast_if_small(coded.groupBy(F.col("label").alias("of")).agg(
+        F.sum("__error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.col("__code").alias("code"), F.col("__error").alias("error"), "label_error",
+        F.lit(digest).alias("codebooks_sha256"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.session import ship_package
 
@@ -28,8 +29,8 @@ def map_texts(docs: DataFrame, keep: list[str], text_col: str, columns: dict[str
     """
     ship_package(docs.sparkSession)
     picked = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema[:-1]]
-                       + [f"`{n}` {t}" for n, t in columns.items()])
+    made = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns.items()))
+    schema = StructType([*picked.schema[:-1], *made])
     names = [*keep, *columns]
     types = [_ARROW[t] for t in columns.values()]
 
