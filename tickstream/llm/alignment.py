@@ -24,7 +24,7 @@ from tickstream.llm.byte_bpe import default_ranks_path, load_encoding
 from tickstream.session import run_folder, ship_package
 
 _SPACE = "▁"  # how the second vocabulary writes a space
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
