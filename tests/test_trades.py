@@ -37,6 +37,10 @@ CASES = [
     ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}{"e":"trade"}', None, "not_object"),
     ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}} more', None, "not_object"),
     ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"},{}', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"},"x":1', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1"}],[{}', None, "not_object"),
+    ('{"e":"trade","E":1704067201000,"s":"AAA","p":"1","whole":1}', 1.0, None),
+    ('17', None, "not_object"),
     ("{'e':'trade','E':1704067201000,'s':'AAA','p':'1'}", None, "not_object"),
     ('{"e":"trade","E":1704067201000,"s":true,"p":"1"}', None, "no_symbol"),
     ('{"e":"trade","E":1704067201000,"s":{"a":1},"p":"1"}', None, "no_symbol"),
@@ -92,6 +96,7 @@ def test_e_and_upper_e_are_distinct_fields(spark):
 def test_json_is_parsed_once(spark):
     plan = clean_trades(records(spark, [CASES[0][0]]))._jdf.queryExecution().executedPlan()
     assert plan.toString().count("from_json") == 1
+    assert plan.toString().count("get_json_object") == 1
 
 
 def test_numeric_symbols_keep_their_text(spark):

@@ -17,12 +17,14 @@ from tickstream.functions.epoch import millis_to_timestamp
 from tickstream.functions.numbers import parse_decimal
 from tickstream.functions.symbols import quote_numeric_symbols
 
-# A value is parsed as the first field of an object that ends with a second one. Text after
-# the value's own JSON breaks the object or hides that field, so ``complete`` tells whether
-# the value is one whole JSON value. ``e`` and ``E`` differ only in case.
-WIRE_SCHEMA = "value struct<e:string,E:bigint,s:string,p:string,q:string>, complete int"
-DECODED_TYPE = ("struct<trade:struct<event_type:string,event_ms:bigint,symbol:string,"
-                "price_text:string,qty_text:string>,complete:int>")
+# A value is parsed as the first of two array elements. Text after the value's own JSON breaks
+# the array or gives it other elements, so a value is whole if the second one is the mark.
+# ``e`` and ``E`` differ only in case.
+WIRE_SCHEMA = "array<struct<e:string,E:bigint,s:string,p:string,q:string,whole:int>>"
+DECODED_TYPE = ("array<struct<event_type:string,event_ms:bigint,symbol:string,"
+                "price_text:string,qty_text:string,whole:int>>")
+# A symbol that is no text, number or NULL. Quotes inside JSON strings are escaped.
+_ODD_SYMBOL = r'"s"\s*:\s*(true|false|[\[{])'
 
 TRADE_COLUMNS = ["event_type", "event_ms", "symbol", "price", "qty", "event_time"]
 
@@ -31,43 +33,40 @@ REJECT_REASONS = ["null_value", "not_object", "not_trade", "no_symbol", "bad_pri
 
 
 def decode_json(text: Column) -> Column:
-    """Parse trade JSON text into the decoded struct (see ``DECODED_TYPE``)."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":1}'))
+    """Parse trade JSON text into the decoded elements (see ``DECODED_TYPE``)."""
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"whole":1}]'))
     return F.from_json(wrapped, WIRE_SCHEMA, {"allowSingleQuotes": "false"}).cast(DECODED_TYPE)
 
 
 def _symbol(text: Column, symbol: Column) -> Column:
-    """``symbol``, with a number as it is written in the record, unless it is the text of a
-    boolean, an object or an array. Only symbols that look like one of these are looked up in
-    the record again."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.s", "variant"))
-    looks_odd = (symbol.isin("true", "false") | symbol.startswith("{") | symbol.startswith("["))
+    """``symbol``, with a number as it is written in the record; NULL if it is a boolean, an
+    object or an array. Only symbols that look like one of these are looked up in the record
+    again."""
+    looks_odd = symbol.rlike(r"^(true$|false$|[\[{])")
     written = F.get_json_object(quote_numeric_symbols(text), "$.s")
-    return (F.when(looks_odd, F.when(kind == "STRING", symbol))
+    return (F.when(looks_odd, F.when(~text.rlike(_ODD_SYMBOL), symbol))
             .when(symbol.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), written).otherwise(symbol))
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record with the decoded wire fields, typed price, qty and event time.
 
-    The parse is materialised through a one-element generator so that Catalyst cannot copy
-    the JSON parse into each of the later validity filters.
+    The parse and the symbol are materialised through a one-element generator so that
+    Catalyst cannot copy them into each of the later validity filters.
     """
     text = F.col("value").cast("string")
-    parsed = records.select(
-        *keep, text.alias("_text"),
-        F.inline(F.array(F.struct(decode_json(text).alias("w")))),
-    )
-    trade = F.col("w.trade")
+    whole = lambda w: ((F.size(w) == 2) & F.get(w, F.lit(1))["whole"].isNotNull()
+                       & F.get(w, F.lit(0)).isNotNull())
+    decoded = lambda w: F.struct(
+        whole(w).alias("is_object"), F.get(w, F.lit(0)).alias("trade"),
+        _symbol(text, F.get(w, F.lit(0))["symbol"]).alias("symbol"))
+    parsed = records.select(*keep, text.isNull().alias("value_is_null"),
+                            F.inline(F.transform(F.array(decode_json(text)), decoded)))
+    trade = F.col("trade")
     return parsed.select(
-        *keep,
-        F.col("_text").isNull().alias("value_is_null"),
-        (trade.isNotNull() & F.col("w.complete").isNotNull()).alias("is_object"),
-        trade["event_type"].alias("event_type"),
-        trade["event_ms"].alias("event_ms"),
-        _symbol(F.col("_text"), trade["symbol"]).alias("symbol"),
-        trade["price_text"].alias("price_text"),
-        trade["qty_text"].alias("qty_text"),
+        *keep, "value_is_null", "is_object", trade["event_type"].alias("event_type"),
+        trade["event_ms"].alias("event_ms"), "symbol",
+        trade["price_text"].alias("price_text"), trade["qty_text"].alias("qty_text"),
         parse_decimal(trade["price_text"]).alias("price"),
         parse_decimal(trade["qty_text"]).alias("qty"),
         millis_to_timestamp(trade["event_ms"]).alias("event_time"),
