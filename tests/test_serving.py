@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickstream.functions.cells import encode_cells
 from tickstream.operators import serving, views
-from tickstream.sinks.put_store import PutFileStore
 from tickstream.sinks.serving_table import VersionedTable
 
 from tests.helpers import T0
@@ -187,33 +185,28 @@ def test_writers_share_a_table_and_a_repeated_batch_changes_nothing(spark, workd
     assert current(table) == {"A": (3.0, "High"), "B": (2.0, None)}
 
 
-def test_rows_without_a_commit_are_not_read(spark, workdir):
+def test_a_compacted_copy_has_the_current_rows(spark, workdir):
     table = VersionedTable(spark, f"{workdir}/serving")
-    table.upsert(row(spark, "A", 1.0))
-    table.history().drop("write", "version").write.parquet(f"{workdir}/serving/rows/write=broken")
-    assert table.history().count() == 1
-
-
-def test_compaction_keeps_the_current_rows(spark, workdir):
-    table = VersionedTable(spark, f"{workdir}/serving")
-    for i in range(5):
+    for i in range(3):
         table.upsert(row(spark, "A", float(i), "High" if i == 1 else None))
     table.upsert(row(spark, "B", 5.0))
     table.upsert(row(spark, "B", 5.0), deleted=True)
-    before = current(table)
-    table.compact(leave=1)
-    assert current(table) == before == {"A": (4.0, "High")}
-    assert table.history().select("write").distinct().count() == 2
-    table.upsert(row(spark, "A", 7.0))
-    table.compact(leave=0)
-    assert current(table) == {"A": (7.0, "High")} and table.history().count() == 1
-    assert current(table.compact_to(f"{workdir}/copy")) == current(table)
-
-
-@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
-def test_put_store_takes_local_paths_in_every_form(workdir, prefix):
-    connection = PutFileStore(prefix + workdir)(3, 0)
-    connection.put("A#1", {"m:symbol": "A"})
-    connection.close()
-    (row,) = pq.read_table(f"{workdir}/batch_id=3/part-00000.parquet", partitioning=None).to_pylist()
-    assert (row["row_key"], row["cells"]) == ("A#1", [("m:symbol", "A")])
+    copy = table.compact_to(f"{workdir}/copy")
+    assert current(copy) == current(table) == {"A": (2.0, "High")} and copy.history().count() == 1
+
+
+def test_newest_rows_are_merged_without_the_other_keys(spark, workdir):
+    # One key has most of the puts, and sorts into the middle of those asked for.
+    keys = [f"K{i:04d}" for i in range(300)] + ["K0297"] * 2000
+    puts = spark.createDataFrame([(k, at(i % 50), i % 50, {"m:avg_price": str(i)})
+                                  for i, k in enumerate(keys)], PUTS_SCHEMA)
+    path = f"{workdir}/puts"
+    puts.repartitionByRange(4, "row_key").sortWithinPartitions("row_key").write.parquet(path)
+    stored = spark.read.parquet(path)
+    newest = serving.rows_up_to(stored, 5)
+    assert serving.serving_current(newest).count() == 5
+    assert sorted(r.row_key for r in newest.select("row_key").distinct().collect()) == keys[295:300]
+    assert "GreaterThanOrEqual(row_key,K0295)" in newest._jdf.queryExecution().executedPlan().toString()
+    assert serving.key_bound(stored, 3, smallest=True) == "K0002"
+    assert serving.key_bound(stored, 1000) == "K0000" and serving.key_bound(stored.limit(0), 5) is None
+    assert serving.rows_up_to(stored.limit(0), 5).isEmpty()

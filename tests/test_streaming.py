@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import os
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from tickstream.operators.repair import repair_windows
+from tickstream.operators.serving import serving_current
 from tickstream.operators.trades import clean_trades
 from tickstream.operators.windows import window_metrics
 from tickstream.sinks.serving_table import VersionedTable
-from tickstream.sources.log import landed_log_stream
+from tickstream.sources.log import FRAME_END, frame_text_stream, landed_log_stream
 from tickstream.streaming import jobs
 from tickstream.streaming.jobs import SYMBOL_COUNTS_SCHEMA
-from tickstream.streaming.sinks import BatchCounter
+from tickstream.streaming.sinks import BatchCounter, PartitionPutWriter, PutHistory
 
 from tests.helpers import T0, land_batches, records, trade_json
 
@@ -49,7 +56,7 @@ def test_update_mode_with_late_data(spark, workdir):
     counter = BatchCounter(f"{workdir}/counts")
     run_metrics(spark, f"{workdir}/src", table, f"{workdir}/ck", counter)
     assert final_table(table) == FINAL
-    hist = {(r.version, (r.window_end_ms - T0) // 1000): (r.avg_price, r.trade_count)
+    hist = {(r.batch, (r.window_end_ms - T0) // 1000): (r.avg_price, r.trade_count)
             for r in table.history().collect()}
     assert hist[(0, 10)] == (100.5, 2) and hist[(1, 10)] == (100.0, 3)
     assert {k[1] for k in hist if k[0] == 3} == {50, 60, 70}
@@ -196,7 +203,7 @@ def test_every_dashboard_view_is_refreshed_per_batch(spark, workdir):
     land_batches(spark, [values(b) for b in BATCHES[:2]], f"{workdir}/src", f"{workdir}/stage")
     table = VersionedTable(spark, f"{workdir}/serving")
     now = F.timestamp_millis(F.lit(T0 + 60_000))
-    refresher = jobs.ViewRefresher(table, f"{workdir}/views", now, compact_every=2)
+    refresher = jobs.ViewRefresher(table, f"{workdir}/views", now)
     jobs.start_stream_metrics(landed_log_stream(spark, f"{workdir}/src"), None, table,
                               f"{workdir}/ck", after=refresher, state_partitions=4
                               ).awaitTermination()
@@ -222,15 +229,87 @@ def test_stream_is_configured_by_settings(spark, workdir):
     assert not any(r.anomaly for r in table.read().collect())
 
 
-def test_text_frames_feed_the_trade_log(spark, workdir):
-    import os
+def land_frames(workdir, name, frames):
+    os.makedirs(f"{workdir}/frames", exist_ok=True)
+    with open(f"{workdir}/frames/{name}", "w") as f:
+        f.write("".join(frame + FRAME_END for frame in frames))
+
+
+def test_frames_reach_the_serving_table_once_over_restarts(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/serving")
+
+    def run():
+        jobs.start_frame_log(frame_text_stream(spark, f"{workdir}/frames"), f"{workdir}/log",
+                             f"{workdir}/ck1").awaitTermination()
+        jobs.start_stream_metrics(landed_log_stream(spark, f"{workdir}/log", None), None, table,
+                                  f"{workdir}/ck2", state_partitions=4).awaitTermination()
+
+    # Made-up frames: one with line breaks between its parts, two equal ones, and noise.
+    broken = trade_json(1, 100).replace(",", ",\n")
+    land_frames(workdir, "a", [broken, "PONG", f"[{trade_json(2, 102)},\n{trade_json(3, 5, 'BBB')}]"])
+    run()
+    run()
+    land_frames(workdir, "b", [trade_json(4, 104), trade_json(4, 104)])
+    run()
+    log = spark.read.parquet(f"{workdir}/log")
+    assert sorted(bytes(r.key) for r in log.collect()) == [b"AAA"] * 4 + [b"BBB"]
+    assert log.where("timestamp is null or partition is null").isEmpty()
+    got = {r.row_key: r.trade_count for r in table.read().collect()}
+    assert got == {f"{s}#{T0 + t * 1000}": n for s, n in (("AAA", 4), ("BBB", 1)) for t in (10, 20, 30)}
+
+
+def test_repair_writes_only_lost_windows_and_only_once(spark, workdir):
+    # A trade dated years ahead closes every window, so that the stream loses the next batch.
+    ahead = [(400_000_000, 1)]
+    batches = [BATCHES[0], ahead, [(500, 7)], [(13, 103), (600, 8)]]
+    land_batches(spark, [values(b) for b in batches], f"{workdir}/src", f"{workdir}/stage")
+    table = VersionedTable(spark, f"{workdir}/serving")
+    run_metrics(spark, f"{workdir}/src", table, f"{workdir}/ck")
+    full = window_metrics(clean_trades(records(spark, [v for b in batches for v in values(b)])))
+    before = {r.row_key: r.trade_count for r in table.read().collect()}
+    want = {r.row_key: r.trade_count for r in full.collect()}
+    repaired = repair_windows(table, full, f"{workdir}/repairs").collect()
+    assert {r.row_key: (r.old_trade_count, r.trade_count) for r in repaired} == {
+        k: (before.get(k), n) for k, n in want.items() if before.get(k) != n}
+    assert 0 < len(repaired) < len(want) and len(before) < len(want)
+    columns = full.columns
+    assert sorted(table.read().select(columns).collect()) == sorted(full.collect())
+    rows = table.history().count()
+    assert repair_windows(table, full, f"{workdir}/repairs2").isEmpty()
+    assert table.history().count() == rows
+
+
+class FileConnection:
+    """A made-up store: every connection writes its puts to a file of its own."""
+
+    def __init__(self, path, batch_id, partition_id):
+        self.file = open(f"{path}/{batch_id}-{partition_id}", "w")
 
-    from tickstream.sources.log import frame_text_stream
-    os.makedirs(f"{workdir}/frames")
-    with open(f"{workdir}/frames/a.txt", "w") as f:  # made-up frames
-        f.write('{"e":"trade","s":"AAA"}\nPONG\n[{"e":"trade","s":"BBB"}]\n')
-    jobs.start_ingest_frames(frame_text_stream(spark, f"{workdir}/frames"), f"{workdir}/log",
-                             f"{workdir}/ck").awaitTermination()
-    rows = spark.read.parquet(f"{workdir}/log").collect()
-    assert sorted(r.record_key for r in rows) == ["AAA", "BBB"]
-    assert all(r.received_at for r in rows)
+    def put(self, row_key, cells):
+        self.file.write(json.dumps([row_key, cells]) + "\n")
+
+    def close(self):
+        self.file.write("closed\n")
+        self.file.close()
+
+
+def test_puts_go_to_a_store_and_to_a_history_alike(spark, workdir):
+    land_batches(spark, [values(b) for b in BATCHES], f"{workdir}/src", f"{workdir}/stage")
+    os.makedirs(f"{workdir}/store")
+    history = PutHistory(f"{workdir}/history")
+    for name, puts in {"a": PartitionPutWriter(partial(FileConnection, f"{workdir}/store")),
+                       "b": history}.items():
+        jobs.start_put_writer(landed_log_stream(spark, f"{workdir}/src"), None, puts,
+                              f"{workdir}/{name}", state_partitions=4).awaitTermination()
+    stored = []
+    for file in Path(f"{workdir}/store").iterdir():
+        *puts, last = file.read_text().splitlines()
+        assert last == "closed"
+        stored += [(int(file.name.split("-")[0]), *json.loads(p)) for p in puts]
+    assert len(stored) == 16
+    by_key = lambda p: p[:2]
+    assert sorted(stored, key=by_key) == sorted(
+        ((r.batch_id, r.row_key, r.cells) for r in history.read(spark).collect()), key=by_key)
+    prices = {(int(r.window_end_ms) - T0) // 1000: (float(r.avg_price), int(r.trade_count))
+              for r in serving_current(history.read(spark)).collect()}
+    assert prices == FINAL

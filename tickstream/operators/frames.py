@@ -81,12 +81,12 @@ def published_count(payloads: Column) -> Column:
     return F.size(F.filter(payloads, is_trade_payload))
 
 
-def _exploded(frames: DataFrame) -> DataFrame:
-    """One row per payload. The outer explode keeps Spark from inferring a non-empty
+def _exploded(frames: DataFrame, *keep: str) -> DataFrame:
+    """One row per payload, with the ``keep`` columns. The outer explode keeps Spark from inferring a non-empty
     filter below the parse, which would parse every frame a second time; frames without
     payloads are dropped after it instead."""
     return (parse_frames(frames)
-            .select("frame_id", "received_at", "frame", "shape",
+            .select(*keep, "frame", "shape",
                     F.posexplode_outer("payloads").alias("position", "payload"))
             .where(F.col("position").isNotNull())
             .withColumn("position", F.col("position").cast("int")))
@@ -95,7 +95,7 @@ def _exploded(frames: DataFrame) -> DataFrame:
 def unwrap_frames(frames: DataFrame) -> DataFrame:
     """Every payload object of every frame, before the trade gate: frame_id, position,
     event_type (``e`` when it is a string) and payload (compact JSON)."""
-    objects = _exploded(frames).where(_is_object(F.col("payload")))
+    objects = _exploded(frames, "frame_id").where(_is_object(F.col("payload")))
     e = F.try_variant_get(F.col("payload"), "$.e", "variant")
     event_type = F.when(_kind(e) == F.lit("STRING"),
                         F.try_variant_get(F.col("payload"), "$.e", "string"))
@@ -117,10 +117,17 @@ def _symbol_text() -> Column:
         F.coalesce(F.from_json(payload, "s string")["s"], text))
 
 
+def keyed_records(frames: DataFrame) -> DataFrame:
+    """The trades of ``frames``, of which only the text is needed, as the log's ``key`` and
+    ``value``."""
+    trades = _exploded(frames).where(is_trade_payload(F.col("payload")))
+    return trades.select(_symbol_text().alias("key"), F.to_json("payload").alias("value"))
+
+
 def ingest_frames(frames: DataFrame) -> DataFrame:
     """Keyed trade records for the log: frame_id, position, received_at, record_key,
     record_value. Replayed frames publish again."""
-    trades = _exploded(frames).where(is_trade_payload(F.col("payload")))
+    trades = _exploded(frames, "frame_id", "received_at").where(is_trade_payload(F.col("payload")))
     return trades.select(
         "frame_id", "position", "received_at",
         _symbol_text().alias("record_key"),

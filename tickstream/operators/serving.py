@@ -70,6 +70,37 @@ def coerce_snapshot(current: DataFrame) -> DataFrame:
         "asset_name", "risk_tier")
 
 
+def key_bound(rows: DataFrame, limit: int, smallest: bool = False, key: str = "row_key"
+              ) -> str | None:
+    """The last of the ``limit`` greatest keys (or smallest ones), in UTF-8 byte order; the
+    last of all if there are fewer, and None without any.
+
+    Only the key column is read and nothing is shuffled. A key may have any number of rows: a
+    few thousand keys are looked at, then those beyond the last one found, until enough differ.
+    """
+    keys, found = rows.select(key).where(F.col(key).isNotNull()), []
+    while len(found) < limit:
+        beyond = keys
+        if found:
+            beyond = keys.where(F.col(key) > found[-1] if smallest else F.col(key) < found[-1])
+        order = F.asc(key) if smallest else F.desc(key)
+        more = {r[0] for r in beyond.orderBy(order).limit(4 * limit).collect()}
+        if not more:
+            break
+        found += sorted(more, reverse=not smallest)
+    return found[:limit][-1] if found else None
+
+
+def rows_up_to(rows: DataFrame, limit: int, smallest: bool = False, key: str = "row_key"
+               ) -> DataFrame:
+    """All rows of the ``limit`` greatest keys, or smallest ones.
+
+    The bound is a constant in the plan, so Parquet skips the files and row groups without
+    such keys: in a table sorted by key, all but the last."""
+    bound = key_bound(rows, limit, smallest, key)
+    return rows.where(F.col(key) <= bound if smallest else F.col(key) >= bound)
+
+
 def reverse_key_scan(current: DataFrame, limit: int = SNAPSHOT_LIMIT) -> DataFrame:
     """The ``limit`` greatest row keys (UTF-8 byte order), as a reverse table scan
     returns them. Spark keeps a top-``limit`` per partition and merges those."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.config import PREVIEW_LIMIT, SNAPSHOT_LIMIT
 from tickstream.operators import serving, views
 from tickstream.session import run_folder
 from tickstream.sinks.tables import write_table
@@ -35,19 +36,22 @@ def serving_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the put history into one current put per row key, as a new table."""
-    compacted = serving.compact_puts(tables.metric_puts(spark, data_dir))
+    """Compact the put history into one current put per row key, as a new table sorted by
+    key, so that a range of keys is read from few files."""
+    compacted = (serving.compact_puts(tables.metric_puts(spark, data_dir))
+                 .repartitionByRange("row_key").sortWithinPartitions("row_key"))
     return write_table(compacted, f"{run_folder(spark, 'compaction')}/metric_puts")
 
 
 def serving_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's snapshot: the 500 greatest row keys, coerced for charts."""
-    return serving.serving_snapshot(_current(spark, data_dir)[0])
+    return _snapshot(spark, data_dir)[0]
 
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five smallest row keys with their current cells."""
-    return serving.preview_rows(_current(spark, data_dir)[0])
+    puts = serving.rows_up_to(tables.metric_puts(spark, data_dir), PREVIEW_LIMIT, smallest=True)
+    return serving.preview_rows(serving.serving_current(puts))
 
 
 def serving_table_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,10 @@ def serving_symbol_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    current, now = _current(spark, data_dir)
-    return serving.serving_snapshot(current), now
+    """The snapshot, merged from the puts of its keys alone."""
+    puts = tables.metric_puts(spark, data_dir)
+    newest = serving.rows_up_to(puts, SNAPSHOT_LIMIT)
+    return serving.serving_snapshot(serving.serving_current(newest)), latest_put_time(puts)
 
 
 def _whole(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:

@@ -45,10 +45,10 @@ def log_partition(key, partitions: int):
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def land(records: DataFrame, path: str, topic: str = LOG_TOPIC, partitions: int = 3) -> None:
-    """Land key/value records (with an arrival ``timestamp``) as Parquet in the log's
-    columns at a new path, one folder per log partition. Offsets are left to the log (NULL here)."""
-    landed = records.select(
+def landed_form(records: DataFrame, topic: str = LOG_TOPIC, partitions: int = 3) -> DataFrame:
+    """Key/value records (with an arrival ``timestamp``) in the log's columns. Offsets are left
+    to the log (NULL here)."""
+    return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
@@ -56,4 +56,8 @@ def land(records: DataFrame, path: str, topic: str = LOG_TOPIC, partitions: int
         F.lit(None).cast("bigint").alias("offset"),
         F.col("timestamp"),
         F.lit(0).alias("timestampType"))
-    landed.write.partitionBy("partition").parquet(path)
+
+
+def land(records: DataFrame, path: str, topic: str = LOG_TOPIC, partitions: int = 3) -> None:
+    """Land key/value records as Parquet at a new path, one folder per log partition."""
+    landed_form(records, topic, partitions).write.partitionBy("partition").parquet(path)

@@ -1,11 +1,9 @@
 """A keyed table upserted write by write, for stores that cannot update in place.
 
-Every write (a micro-batch, a backfill) goes to a folder of its own and counts once its
-commit, one small row, is there. Readers so see a write as a whole or not at all, and no
-write ever touches another's rows. Commits number the writes in order. Reading merges them
-per key: each column takes its value from the latest write in which it is non-NULL, so a
-NULL (such as unknown asset metadata) never erases an earlier value — the semantics of a
-cell-wise put. Compaction replaces many writes by one.
+Every write (a micro-batch, a backfill) is a partition of its own, which Spark puts in place as
+a whole. Reading merges them per key: each column takes its value from the latest write in
+which it is non-NULL, so a NULL (such as unknown asset metadata) never erases an earlier value,
+the semantics of a cell-wise put.
 """
 
 from __future__ import annotations
@@ -13,18 +11,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickstream.sinks.tables import write_partition
+
 METRICS_SCHEMA = ("row_key string, symbol string, window_end_ms bigint, avg_price double, "
                   "min_price double, max_price double, trade_count bigint, "
                   "price_range_pct double, anomaly boolean, asset_name string, "
                   "risk_tier string")
-VERSION = "version"
 DELETED = "deleted"
-WRITE = "write"
-_COMMITS = f"{WRITE} string, {VERSION} bigint, writer string, batch bigint, replaces array<string>"
+_WRITE = "written_at timestamp, writer string, batch bigint"
+# Writes of the same moment are told apart by their names.
+_ORDER = ["written_at", "writer", "batch"]
 
 
 class VersionedTable:
@@ -43,95 +43,56 @@ class VersionedTable:
         self.struct = spark.createDataFrame([], schema).schema
         self.columns = self.struct.fieldNames()
 
-    def _commits(self) -> DataFrame:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/commits")
+            return (self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_WRITE}")
+                    .option("basePath", self.path).parquet(path))
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], _COMMITS)
-
-    def _commit(self, rows: DataFrame, writer: str, batch: int, version: int | None = None,
-                replaces: Sequence[str] = ()) -> None:
-        write = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/rows/{WRITE}={write}")
-        if version is None:
-            latest = self._commits().agg(F.max(VERSION)).first()[0]
-            version = 0 if latest is None else latest + 1
-        (self.spark.createDataFrame([(write, version, writer, int(batch), list(replaces))],
-                                    _COMMITS)
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+            return None
 
     def upsert(self, rows: DataFrame, batch: int = 0, deleted: bool | str = False,
                writer: str | None = None) -> None:
-        """Write ``rows`` as the latest version.
+        """Write ``rows`` as the latest version, in the order of their keys.
 
-        A ``writer`` that may repeat a ``batch``, as a restarted stream does, names itself:
-        a batch it has committed before is then left alone. Without a name, every call is
-        a new write. ``deleted`` is a constant or the name of a boolean column marking
-        tombstones. Columns of the schema that ``rows`` lacks are written as NULL.
+        A ``writer`` that may repeat a ``batch``, as a restarted stream does, names itself: a
+        batch it has written before is then left alone. Without a name, every call is a new
+        write. ``deleted`` is a constant or the name of a boolean column marking tombstones.
+        Columns of the schema that ``rows`` lacks are written as NULL.
         """
-        if writer is not None and not self._commits().where(
-                (F.col("writer") == writer) & (F.col("batch") == int(batch))).isEmpty():
+        if writer and self._read(f"{self.path}/writer={writer}/batch={int(batch)}") is not None:
             return
         cols = [F.col(f.name) if f.name in rows.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in self.struct.fields]
         flag = F.col(deleted) if isinstance(deleted, str) else F.lit(bool(deleted))
-        self._commit(rows.select(*cols, flag.alias(DELETED)), writer or uuid.uuid4().hex, batch)
-
-    def _live(self, commits: DataFrame) -> list[Row]:
-        """Commits that no compaction has replaced, in order: one small row per write."""
-        found = commits.orderBy(VERSION, WRITE).collect()
-        replaced = {w for c in found for w in c.replaces}
-        return [c for c in found if c[WRITE] not in replaced]
-
-    def _rows(self, commits: DataFrame, live: list[Row]) -> DataFrame:
-        full = f"{self.schema}, {DELETED} boolean, {WRITE} string"
-        if not live:
-            return self.spark.createDataFrame([], f"{full}, {VERSION} bigint")
-        folder = f"{self.path}/rows"
-        rows = self.spark.read.schema(full).option("basePath", folder).parquet(
-            *[f"{folder}/{WRITE}={c[WRITE]}" for c in live])
-        return rows.join(commits.select(WRITE, VERSION), WRITE)
+        write_partition(
+            rows.select(*cols, flag.alias(DELETED), F.current_timestamp().alias("written_at"))
+            .sortWithinPartitions(self.key),
+            self.path, writer=writer or uuid.uuid4().hex, batch=int(batch))
 
     def history(self) -> DataFrame:
-        """Every live row with its ``write``, the write's ``version`` and its ``deleted``
-        flag."""
-        commits = self._commits()
-        return self._rows(commits, self._live(commits))
-
-    def _merged(self, history: DataFrame, cols: Sequence[str]) -> DataFrame:
-        # Writes committed at the same moment may share a version; their names settle it.
-        order = F.struct(VERSION, WRITE)
+        """Every row ever written, with its write and its ``deleted`` flag."""
+        found = self._read(self.path)
+        return found if found is not None else self.spark.createDataFrame(
+            [], f"{self.schema}, {DELETED} boolean, {_WRITE}")
+
+    def merged(self, history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current row of every live key of ``history``: one shuffle on the key, partial
+        merge first."""
+        cols = [c for c in (columns or self.columns) if c != self.key]
+        order = F.struct(*_ORDER)
         latest = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in cols]
-        merged = history.groupBy(self.key).agg(*latest, F.max_by(DELETED, order).alias(DELETED))
-        return merged.where(~F.col(DELETED)).select(self.key, *cols)
+        rows = history.groupBy(self.key).agg(*latest, F.max_by(DELETED, order).alias(DELETED))
+        return rows.where(~F.col(DELETED)).select(self.key, *cols)
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current row of every live key: one shuffle on the key, partial merge first."""
-        return self._merged(self.history(),
-                            [c for c in (columns or self.columns) if c != self.key])
-
-    def compact(self, leave: int = 10) -> None:
-        """Replace all writes but the latest ``leave`` by one, so that reading does not slow
-        down as writes add up.
-
-        Writers may go on meanwhile; the latest writes stay apart because one about to
-        commit may share their place in the order. Replaced rows stay in storage for
-        readers that still use them, so let the storage expire them.
-        """
-        commits = self._commits()
-        live = self._live(commits)
-        old = live[:max(0, len(live) - leave)]
-        if len(old) < 2:
-            return
-        merged = self._merged(self._rows(commits, old), [c for c in self.columns if c != self.key])
-        self._commit(merged.select(*self.columns, F.lit(False).alias(DELETED)),
-                     "compaction", 0, old[-1][VERSION], [c[WRITE] for c in old])
+        """The current row of every live key."""
+        return self.merged(self.history(), columns)
 
     def compact_to(self, path: str) -> "VersionedTable":
-        """Write the current rows as the first version of a new table at ``path``; this
-        table is left unchanged."""
+        """Write the current rows as the first version of a new table at ``path``, sorted by
+        key over all files; this table is left unchanged."""
         target = VersionedTable(self.spark, path, self.schema, self.key)
-        target.upsert(self.read())
+        target.upsert(self.read().repartitionByRange(self.key))
         return target

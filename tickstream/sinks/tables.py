@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -10,3 +11,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     same columns in the same order. A path that exists already is an error."""
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_partition(rows: DataFrame, path: str, **values: str | int) -> None:
+    """Write ``rows`` as the partition of the table at ``path`` that ``values`` name, in the
+    place of what it held. Spark puts it there as a whole, once everything is written."""
+    (rows.withColumns({name: F.lit(value) for name, value in values.items()})
+     .write.partitionBy(*values).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))

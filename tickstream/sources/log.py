@@ -7,10 +7,13 @@ offset, timestamp, timestampType`` rows can also be replayed from landed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickstream.sources.tables import FEED_FRAMES_SCHEMA, TRADE_RECORDS_SCHEMA
 
+# The ASCII record separator. JSON text may hold line breaks between its parts, but never this.
+FRAME_END = "\x1e"
+
 
 def log_subscribe(spark: SparkSession, servers: str, topic: str,
                   max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -29,13 +32,16 @@ def log_subscribe(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
-def landed_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
+def _files_per_trigger(reader: DataStreamReader, most: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", str(most)) if most else reader
+
+
+def landed_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1
                       ) -> DataFrame:
     """Replay landed log files (Parquet with the log's columns) as a stream, oldest file
-    first, ``max_files_per_trigger`` files per micro-batch."""
-    return (spark.readStream.schema(TRADE_RECORDS_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(path))
+    first, ``max_files_per_trigger`` files per micro-batch, or all new ones if it is None."""
+    return _files_per_trigger(spark.readStream.schema(TRADE_RECORDS_SCHEMA),
+                              max_files_per_trigger).parquet(path)
 
 
 def landed_frames_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
@@ -46,12 +52,9 @@ def landed_frames_stream(spark: SparkSession, path: str, max_files_per_trigger:
             .parquet(path))
 
 
-def frame_text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Feed frames from text files with one complete message per line, in the form of
-    landed frames: received when the file was written, identified by file and text, and
-    without a connection."""
-    file = F.col("_metadata")
-    return spark.readStream.text(path).select(
-        F.xxhash64(file["file_path"], "value").alias("frame_id"),
-        F.lit(None).cast("bigint").alias("conn_id"),
-        file["file_modification_time"].alias("received_at"), F.col("value").alias("frame"))
+def frame_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """Feed frames from text files, each followed by ``FRAME_END``: one ``frame`` per message,
+    line breaks included."""
+    return (_files_per_trigger(spark.readStream, max_files_per_trigger)
+            .option("lineSep", FRAME_END).text(path).withColumnRenamed("value", "frame"))

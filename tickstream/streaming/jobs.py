@@ -9,21 +9,24 @@ and every sink is idempotent per batch, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.config import DEFAULT_METRICS, MetricsConfig
+from tickstream.config import DEFAULT_METRICS, SNAPSHOT_LIMIT, MetricsConfig
 from tickstream.operators import serving, views
 from tickstream.operators.enrich import enrich
-from tickstream.operators.frames import ingest_frames
+from tickstream.operators.frames import ingest_frames, keyed_records
 from tickstream.operators.metadata import Dimension
 from tickstream.operators.trades import clean_trades
 from tickstream.operators.windows import finish_metrics, window_aggregates
+from tickstream.sinks.log import landed_form
 from tickstream.sinks.serving_table import VersionedTable
-from tickstream.streaming.sinks import BatchCounter, PartitionPutWriter, UpsertBatches
+from tickstream.sinks.tables import write_partition
+from tickstream.streaming.sinks import BatchCounter, UpsertBatches
 
 SYMBOL_COUNTS_SCHEMA = "symbol string, trades bigint"
 
@@ -136,13 +139,26 @@ def start_ingest_frames(frames: DataFrame, path: str, checkpoint: str, **run_opt
     return run(writer, frames.sparkSession, "ingest_frames", checkpoint, **run_options)
 
 
-def start_put_writer(records: DataFrame, dim: Dimension | None, connect, checkpoint: str,
+def start_frame_log(frames: DataFrame, path: str, checkpoint: str, **run_options
+                    ) -> StreamingQuery:
+    """The producer for feeds landed as text: frames in, records appended to a landed log,
+    which ``sources.log.landed_log_stream`` reads as a stream in turn.
+
+    Both jobs have a checkpoint of their own, so either can stop and go on by itself. The log
+    holds each record once, also after a restart in the middle of a batch.
+    """
+    records = keyed_records(frames).withColumn("timestamp", F.current_timestamp())
+    writer = (landed_form(records).writeStream.outputMode("append")
+              .format("parquet").option("path", path))
+    return run(writer, frames.sparkSession, "frame_log", checkpoint, **run_options)
+
+
+def start_put_writer(records: DataFrame, dim: Dimension | None,
+                     puts: Callable[[DataFrame, int], None], checkpoint: str,
                      config: MetricsConfig = DEFAULT_METRICS, **run_options) -> StreamingQuery:
-    """The metrics stream written to a key-value store: one connection per partition and
-    one put per changed window."""
-    metrics = metrics_stream(records, dim, config)
-    writer = metrics.writeStream.outputMode("update").foreachBatch(
-        PartitionPutWriter(connect, config.family))
+    """The metrics stream as puts of a key-value store, one per changed window: to a store of
+    its own by a ``PartitionPutWriter``, or to a table by a ``PutHistory``."""
+    writer = metrics_stream(records, dim, config).writeStream.outputMode("update").foreachBatch(puts)
     return run(writer, records.sparkSession, "put_writer", checkpoint, **run_options)
 
 
@@ -150,34 +166,34 @@ class ViewRefresher:
     """Recomputes the dashboard's views from the serving table after a micro-batch and keeps
     them per batch under ``path``.
 
-    ``now`` defaults to the wall clock at evaluation, as a live dashboard shows it. Every
-    ``compact_every`` refreshes the table is compacted, so that a refresh costs the same
-    however long the stream has run.
+    ``now`` defaults to the wall clock at evaluation, as a live dashboard shows it. Only the
+    writes of the snapshot's keys are merged. As rows are never removed, the keys of one
+    refresh bound those of the next.
     """
 
-    def __init__(self, table: VersionedTable, path: str, now: Column | None = None,
-                 compact_every: int = 50):
+    def __init__(self, table: VersionedTable, path: str, now: Column | None = None):
         self.table = table
         self.path = path.rstrip("/")
         self.now = now
-        self.compact_every = compact_every
-        self._refreshes = 0
+        self._bound = ""
 
     def __call__(self, batch_id: int) -> None:
-        self._refreshes += 1
-        if self._refreshes % self.compact_every == 0:
-            self.table.compact()
         now = self.now if self.now is not None else F.current_timestamp()
+        rows = self.table.history().where(F.col(self.table.key) >= self._bound)
+        bound = serving.key_bound(rows, SNAPSHOT_LIMIT, key=self.table.key)
+        newest = self.table.merged(rows.where(F.col(self.table.key) >= bound))
         # All views read one snapshot, whose rows the scan limits to a few hundred.
-        snapshot = serving.typed_snapshot(serving.reverse_key_scan(self.table.read())).persist()
+        snapshot = serving.typed_snapshot(newest).persist()
         try:
+            if snapshot.count() == SNAPSHOT_LIMIT:
+                self._bound = bound
             for name, view in views.dashboard_views(snapshot, now).items():
-                (view.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*")
-                 .coalesce(1).write.mode("overwrite")
-                 .parquet(f"{self.path}/{name}/batch={int(batch_id)}"))
+                # A replayed batch takes the place of what it wrote before.
+                write_partition(view.coalesce(1), f"{self.path}/{name}", batch_id=int(batch_id))
         finally:
             snapshot.unpersist()
 
     def read(self, spark: SparkSession, view: str = "health") -> DataFrame:
         """A view (health, trend, delta or distribution) as it was after each batch."""
-        return spark.read.parquet(f"{self.path}/{view}").drop("batch").orderBy("batch_id")
+        found = spark.read.parquet(f"{self.path}/{view}")
+        return found.select(F.col("batch_id").cast("bigint"), *found.columns[:-1]).orderBy("batch_id")

@@ -10,10 +10,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickstream.functions.cells import encode_cells
 from tickstream.session import ship_package
 from tickstream.sinks.serving_table import VersionedTable
+from tickstream.sinks.tables import write_partition
+from tickstream.sources.tables import METRIC_PUTS_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +31,15 @@ def stream_id(batch: DataFrame) -> str | None:
 
 
 class BatchCounter:
-    """Records the rows of each micro-batch as a one-row table per batch under ``path``."""
+    """Records the rows of each micro-batch as a partition of the table at ``path``."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def record(self, batch: DataFrame, batch_id: int, rows: int, written: bool) -> None:
         spark = batch.sparkSession
-        (spark.createDataFrame([(int(batch_id), int(rows), bool(written))], BATCH_COUNTS_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}"))
+        counts = spark.createDataFrame([(int(rows), bool(written))], "rows bigint, written boolean")
+        write_partition(counts.coalesce(1), self.path, batch_id=int(batch_id))
 
     def read(self, spark) -> DataFrame:
         return (spark.read.schema(BATCH_COUNTS_SCHEMA).parquet(self.path)
@@ -77,6 +81,23 @@ class UpsertBatches:
             self.after(batch_id)
 
 
+class PutHistory:
+    """Writes each micro-batch as puts, one per row, to the table at ``path``, in the form that
+    a key-value store exports them in. A replayed batch takes the place of what it wrote."""
+
+    def __init__(self, path: str, family: str = "m"):
+        self.path = path
+        self.family = family
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        puts = encode_cells(batch, self.family).withColumn("put_ts", F.current_timestamp())
+        write_partition(puts, self.path, batch_id=int(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return (spark.read.schema(METRIC_PUTS_SCHEMA).parquet(self.path)
+                .select("row_key", "put_ts", "batch_id", "cells"))
+
+
 class PartitionPutWriter:
     """Write each micro-batch to a key-value store: one connection per partition and one
     put per row, as ``(row_key, cells)`` pairs.
@@ -90,7 +111,6 @@ class PartitionPutWriter:
         self.family = family
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from tickstream.functions.cells import encode_cells
         cells = encode_cells(batch, self.family)
         connect = self.connect
         bid = int(batch_id)
