@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickstream.operators.repair import repair_windows
 from tickstream.operators.serving import serving_current
@@ -16,6 +17,7 @@ from tickstream.operators.windows import window_metrics
 from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sources.log import FRAME_END, frame_text_stream, landed_log_stream
 from tickstream.streaming import jobs
+from tickstream.streaming.guard import TRADES_SCHEMA, GuardedTrades, start_guarded_trades
 from tickstream.streaming.jobs import SYMBOL_COUNTS_SCHEMA
 from tickstream.streaming.sinks import BatchCounter, PartitionPutWriter, PutHistory
 
@@ -199,7 +201,6 @@ def test_alert_table_holds_alerts_only_and_drops_cleared_ones(spark, workdir):
 
 
 def test_every_dashboard_view_is_refreshed_per_batch(spark, workdir):
-    from pyspark.sql import functions as F
     land_batches(spark, [values(b) for b in BATCHES[:2]], f"{workdir}/src", f"{workdir}/stage")
     table = VersionedTable(spark, f"{workdir}/serving")
     now = F.timestamp_millis(F.lit(T0 + 60_000))
@@ -313,3 +314,42 @@ def test_puts_go_to_a_store_and_to_a_history_alike(spark, workdir):
     prices = {(int(r.window_end_ms) - T0) // 1000: (float(r.avg_price), int(r.trade_count))
               for r in serving_current(history.read(spark)).collect()}
     assert prices == FINAL
+
+
+def timed_records(spark, trades):
+    """Records of (value, arrival in seconds after T0) pairs."""
+    at = F.timestamp_millis(F.lit(T0) + F.get(F.lit([int(t * 1000) for _, t in trades]),
+                                              F.col("offset").cast("int")))
+    return records(spark, [v for v, _ in trades]).withColumn("timestamp", at)
+
+
+def test_copies_count_once_and_future_trades_wait_for_their_time(spark, workdir):
+    table, trades = VersionedTable(spark, f"{workdir}/serving"), GuardedTrades(f"{workdir}/guarded")
+    ahead, never = trade_json(400, 9), trade_json(9e8, 1)
+    batches = [
+        [(trade_json(1, 100), 2), (trade_json(1, 100), 3), (ahead, 4), (never, 5), ("oops", 6)],
+        # The trade at 12 s would be lost if one dated ahead had moved the watermark.
+        [(trade_json(12, 102), 20), (trade_json(1, 100), 21), (trade_json(110, 4), 22)],
+        [(trade_json(401, 11), 402), (ahead, 403)],
+    ]
+
+    def run():
+        start_guarded_trades(landed_log_stream(spark, f"{workdir}/log", None), trades,
+                             f"{workdir}/ck1", state_partitions=4).awaitTermination()
+        jobs.start_stream_metrics(trades.stream(spark), None, table, f"{workdir}/ck2",
+                                  state_partitions=4).awaitTermination()
+
+    held = []
+    for batch in batches:
+        timed_records(spark, batch).write.mode("append").parquet(f"{workdir}/log")
+        run()
+        held.append(sorted(r.price for r in trades.held(spark).collect()))
+    assert held == [[1.0, 9.0], [1.0, 9.0], [1.0]]
+    run()
+    # A replay of the last batch after a crash writes nothing that a stream would read again.
+    files = spark.read.parquet(f"{workdir}/guarded/trades").inputFiles()
+    trades(spark.createDataFrame([], TRADES_SCHEMA).drop("batch_id"), 0)
+    assert sorted(spark.read.parquet(f"{workdir}/guarded/trades").inputFiles()) == sorted(files)
+    assert final_table(table) == {
+        10: (100.0, 1), 20: (101.0, 2), 30: (101.0, 2), 40: (102.0, 1),
+        120: (4.0, 1), 130: (4.0, 1), 140: (4.0, 1), 410: (10.0, 2), 420: (10.0, 2), 430: (10.0, 2)}

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tickstream.sinks.tables import write_partition
+from tickstream.sinks.tables import read_if_written, write_partition
 
 METRICS_SCHEMA = ("row_key string, symbol string, window_end_ms bigint, avg_price double, "
                   "min_price double, max_price double, trade_count bigint, "
@@ -44,13 +43,8 @@ class VersionedTable:
         self.columns = self.struct.fieldNames()
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {_WRITE}")
-                    .option("basePath", self.path).parquet(path))
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return read_if_written(self.spark, path, f"{self.schema}, {DELETED} boolean, {_WRITE}",
+                               self.path)
 
     def upsert(self, rows: DataFrame, batch: int = 0, deleted: bool | str = False,
                writer: str | None = None) -> None:

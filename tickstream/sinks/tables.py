@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -19,3 +20,15 @@ def write_partition(rows: DataFrame, path: str, **values: str | int) -> None:
     (rows.withColumns({name: F.lit(value) for name, value in values.items()})
      .write.partitionBy(*values).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str, base: str | None = None
+                    ) -> DataFrame | None:
+    """The table at ``path``, or the partition if ``base`` is the table's path; None if nothing
+    has been written there."""
+    try:
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -33,10 +33,11 @@ SYMBOL_COUNTS_SCHEMA = "symbol string, trades bigint"
 
 def metrics_stream(records: DataFrame, dim: Dimension | None,
                    config: MetricsConfig = DEFAULT_METRICS) -> DataFrame:
-    """Watermarked sliding-window metrics of a record stream, enriched when ``dim`` is
-    given. The aggregate keeps a running state per (window, symbol) in the state store
+    """Watermarked sliding-window metrics of a stream of log records, or of typed trades,
+    enriched when ``dim`` is given. The aggregate keeps a running state per (window, symbol) in the state store
     and drops state once the watermark passes the window's end."""
-    trades = clean_trades(records).withWatermark("event_time", config.watermark)
+    trades = clean_trades(records) if "value" in records.columns else records
+    trades = trades.withWatermark("event_time", config.watermark)
     metrics = finish_metrics(window_aggregates(trades, config), config.threshold_pct)
     if dim is None:
         return enrich(metrics, None)
