@@ -45,6 +45,8 @@ CASES = [
     (serving_jobs.price_delta_job, ssql.PRICE_DELTA_SQL, ["symbol", "event_time"]),
     (serving_jobs.price_trend_full_job, ssql.PRICE_TREND_FULL_SQL, ["symbol", "event_time"]),
     (serving_jobs.price_delta_full_job, ssql.PRICE_DELTA_FULL_SQL, ["symbol", "event_time"]),
+    (serving_jobs.price_chart_points_job, ssql.PRICE_CHART_POINTS_SQL, ["symbol", "event_time"]),
+    (serving_jobs.latest_rows_table_job, ssql.LATEST_ROWS_TABLE_SQL, ["Row Key"]),
     (serving_jobs.health_status_job, ssql.HEALTH_STATUS_SQL, []),
     (serving_jobs.health_status_full_job, ssql.HEALTH_STATUS_FULL_SQL, []),
     (serving_jobs.symbol_distribution_job, ssql.SYMBOL_DISTRIBUTION_SQL, ["symbol"]),

@@ -210,3 +210,13 @@ def test_newest_rows_are_merged_without_the_other_keys(spark, workdir):
     assert serving.key_bound(stored, 3, smallest=True) == "K0002"
     assert serving.key_bound(stored, 1000) == "K0000" and serving.key_bound(stored.limit(0), 5) is None
     assert serving.rows_up_to(stored.limit(0), 5).isEmpty()
+
+
+def test_absent_columns_have_defaults(spark):
+    bare = spark.createDataFrame([("A#1",)], "row_key string")
+    for snapshot in (serving.coerce_snapshot(bare), serving.typed_snapshot(bare)):
+        assert snapshot.columns == serving.SNAPSHOT_COLUMNS
+        row = snapshot.first().asDict()
+        assert (row.pop("row_key"), row.pop("symbol")) == ("A#1", "UNKNOWN")
+        assert set(row.values()) == {None}
+        assert views.chart_rows(snapshot).isEmpty()

@@ -19,6 +19,7 @@ from tickstream.sources.log import FRAME_END, frame_text_stream, landed_log_stre
 from tickstream.streaming import jobs
 from tickstream.streaming.guard import TRADES_SCHEMA, GuardedTrades, start_guarded_trades
 from tickstream.streaming.jobs import SYMBOL_COUNTS_SCHEMA
+from tickstream.streaming.progress import ProgressReports, open_windows
 from tickstream.streaming.sinks import BatchCounter, PartitionPutWriter, PutHistory
 
 from tests.helpers import T0, land_batches, records, trade_json
@@ -155,12 +156,19 @@ def test_drift_against_batch(spark, workdir):
     assert got[50] == ("equal", 0) and got[170] == ("equal", 0)
 
 
-def test_batch_progress_reports_late_rows(spark, workdir):
-    from tickstream.streaming.progress import batch_progress
+@pytest.fixture()
+def reports(spark, workdir):
+    listener = ProgressReports(spark, f"{workdir}/reports")
+    spark.streams.addListener(listener)
+    yield listener
+    spark.streams.removeListener(listener)
+
+
+def test_batch_progress_reports_late_rows(spark, workdir, reports):
     land_batches(spark, [values(b) for b in BATCHES], f"{workdir}/src", f"{workdir}/stage")
     table = VersionedTable(spark, f"{workdir}/serving")
     q = run_metrics(spark, f"{workdir}/src", table, f"{workdir}/ck")
-    rows = batch_progress(spark, q).orderBy("batch_id").collect()
+    rows = reports.of(q).orderBy("batch_id").collect()
     data = [r for r in rows if r.input_rows]
     assert [r.input_rows for r in data] == [3, 2, 1, 3]
     assert [r.changed_rows for r in data] == [4, 6, 3, 3]
@@ -353,3 +361,26 @@ def test_copies_count_once_and_future_trades_wait_for_their_time(spark, workdir)
     assert final_table(table) == {
         10: (100.0, 1), 20: (101.0, 2), 30: (101.0, 2), 40: (102.0, 1),
         120: (4.0, 1), 130: (4.0, 1), 140: (4.0, 1), 410: (10.0, 2), 420: (10.0, 2), 430: (10.0, 2)}
+
+
+def test_reports_outlast_those_that_spark_keeps(spark, workdir, reports):
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(key, 2)
+    try:
+        land_batches(spark, [values(b) for b in BATCHES], f"{workdir}/src", f"{workdir}/stage")
+        q = run_metrics(spark, f"{workdir}/src", VersionedTable(spark, f"{workdir}/t"), f"{workdir}/ck")
+    finally:
+        spark.conf.unset(key)
+    assert len(q.recentProgress) < 4
+    assert [r.input_rows for r in reports.of(q).orderBy("batch_id").collect()][:4] == [3, 2, 1, 3]
+
+
+def test_open_windows_are_read_from_the_checkpoint(spark, workdir):
+    land_batches(spark, [values(BATCHES[0]), values([(14, 103)])], f"{workdir}/src", f"{workdir}/stage")
+    run_metrics(spark, f"{workdir}/src", VersionedTable(spark, f"{workdir}/t"), f"{workdir}/ck")
+    rows = open_windows(spark, f"{workdir}/ck").collect()
+    assert {((r.window_end_ms - T0) // 1000, r.symbol): (r.trade_count, r.avg_price, r.min_price, r.max_price)
+            for r in rows} == {
+        (10, "AAA"): (2, 100.5, 100, 101), (20, "AAA"): (4, 101.5, 100, 103),
+        (30, "AAA"): (4, 101.5, 100, 103), (40, "AAA"): (2, 102.5, 102, 103)}
+    assert {r.partition for r in rows} <= set(range(4))

@@ -56,10 +56,19 @@ def compact_puts(puts: DataFrame) -> DataFrame:
                  F.map_from_entries(F.collect_list(entry)).alias("cells")))
 
 
+def default_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with every cell of the serving table as a column. A table may lack some: its
+    symbol is then ``UNKNOWN`` and everything else NULL, the time included."""
+    missing = {c: F.lit("UNKNOWN" if c == "symbol" else None).cast("string")
+               for c in ALL_CELLS if c not in rows.columns}
+    return rows.withColumns(missing) if missing else rows
+
+
 def coerce_snapshot(current: DataFrame) -> DataFrame:
     """Coerce decoded rows for charts: window_end_ms as an integer after trimming, the
     window end as ``event_time``, avg_price as a double (NaN and Infinity accepted);
-    NULL on failure. Other cells stay text."""
+    NULL on failure. Other cells stay text. Columns may be absent, see ``default_columns``."""
+    current = default_columns(current)
     end_ms = parse_integer(F.col("window_end_ms"))
     return current.select(
         "row_key", "symbol",
@@ -156,11 +165,14 @@ def serving_symbol_summary(current: DataFrame) -> DataFrame:
 
 def typed_snapshot(current: DataFrame) -> DataFrame:
     """Snapshot columns from a typed serving table (window metrics per row key): the
-    window end as ``event_time``; cells other than the chart columns as text."""
-    as_text = ["trade_count", "min_price", "max_price", "price_range_pct", "anomaly"]
+    window end as ``event_time``; cells other than the chart columns as text. Columns may be
+    absent, see ``default_columns``."""
+    current = default_columns(current)
+    as_text = ["trade_count", "min_price", "max_price", "price_range_pct", "anomaly",
+               "asset_name", "risk_tier"]
+    end_ms = F.col("window_end_ms").cast("bigint")
     return current.select(
-        "row_key", "symbol", "window_end_ms",
-        millis_to_timestamp(F.col("window_end_ms")).alias("event_time"),
-        "avg_price", *[F.col(c).cast("string").alias(c) for c in as_text],
-        *[F.col(c) if c in current.columns else F.lit(None).cast("string").alias(c)
-          for c in ("asset_name", "risk_tier")])
+        "row_key", "symbol", end_ms.alias("window_end_ms"),
+        millis_to_timestamp(end_ms).alias("event_time"),
+        F.col("avg_price").cast("double").alias("avg_price"),
+        *[F.col(c).cast("string").alias(c) for c in as_text])

@@ -7,6 +7,8 @@ so reruns over the same history give the same views.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,16 +102,33 @@ def price_delta_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.price_delta(whole, horizon_s=None)
 
 
+def _of_symbols(spark: SparkSession, data_dir: str, symbols: Sequence[str]) -> DataFrame:
+    """The whole table's rows of some symbols. A series depends on its own symbol alone."""
+    return _whole(spark, data_dir)[0].where(F.col("symbol").isin(list(symbols)))
+
+
 def price_trend_wide_job(spark: SparkSession, data_dir: str,
-                         symbols=CHART_SYMBOLS) -> DataFrame:
+                         symbols: Sequence[str] = CHART_SYMBOLS) -> DataFrame:
     """The whole-table price trend with one column per chosen symbol."""
-    return views.pivot_series(price_trend_full_job(spark, data_dir), "avg_price", symbols)
+    trend = views.price_trend(_of_symbols(spark, data_dir, symbols), horizon_s=None)
+    return views.pivot_series(trend, "avg_price", symbols)
 
 
 def price_delta_wide_job(spark: SparkSession, data_dir: str,
-                         symbols=CHART_SYMBOLS) -> DataFrame:
+                         symbols: Sequence[str] = CHART_SYMBOLS) -> DataFrame:
     """The whole-table price change with one column per chosen symbol."""
-    return views.pivot_series(price_delta_full_job(spark, data_dir), "price_change", symbols)
+    delta = views.price_delta(_of_symbols(spark, data_dir, symbols), horizon_s=None)
+    return views.pivot_series(delta, "price_change", symbols)
+
+
+def price_chart_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide price trend as points to draw: one row per time and symbol with a price."""
+    return views.unpivot_series(price_trend_wide_job(spark, data_dir), "avg_price")
+
+
+def latest_rows_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's rows under the names that the dashboard shows them with."""
+    return views.display_labels(_snapshot(spark, data_dir)[0])
 
 
 def health_status_job(spark: SparkSession, data_dir: str) -> DataFrame:

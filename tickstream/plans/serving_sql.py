@@ -138,3 +138,14 @@ changed AS (
          CASE WHEN tier IS DISTINCT FROM risk_tier THEN tier END AS risk_tier
   FROM current JOIN listed USING (symbol))
 SELECT * FROM changed WHERE asset_name IS NOT NULL OR risk_tier IS NOT NULL"""
+
+# The whole price trend of the symbols drawn in the wide charts.
+PRICE_CHART_POINTS_SQL = ("SELECT * FROM (" + PRICE_TREND_FULL_SQL + ") "
+                          "WHERE symbol IN ('KORVXQ', 'ZELTXQ', 'MIRAXQ')")
+
+LATEST_ROWS_TABLE_SQL = """
+SELECT row_key AS "Row Key", symbol AS "Symbol", window_end_ms AS "Window End (ms)",
+       event_time AS "Event Time (UTC)", avg_price AS "Avg Price", trade_count AS "Trade Count",
+       min_price AS "Min Price", max_price AS "Max Price", price_range_pct AS "Price Range (%)",
+       anomaly AS "Anomaly", asset_name AS "Asset Name", risk_tier AS "Risk Tier"
+FROM (""" + SERVING_SNAPSHOT_SQL + ")"
