@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tickstream.operators.archive import archive_trades, price_candles
 from tickstream.operators.reenrich import changed_metadata, metadata_puts
 from tickstream.operators.serving import serving_current
+from tickstream.plans import dashboard_jobs
+from tickstream.sinks.archive import update_archive
 
 from tests.helpers import records, trade_json
 
@@ -51,3 +53,27 @@ def test_reenriched_rows_change_once_and_keep_other_cells(spark):
     row = after.where("row_key = 'A#1'").first()
     assert (row.asset_name, row.risk_tier, row.avg_price) == ("Ay", "High", "2.0")
     assert changed_metadata(after, listed).isEmpty()
+
+
+def test_an_update_writes_changed_days_only(spark, workdir):
+    day = 86_400
+    first = [trade_json(1, 5), trade_json(day + 1, 6), trade_json(2 * day, 7)]
+    later = [*first, first[1], trade_json(3 * day, 8)]  # a copy on the second day, and a new day
+    path = f"{workdir}/archive"
+    files = lambda: set(spark.read.parquet(path).inputFiles())
+    update_archive(archive_trades(records(spark, first)), path)
+    before = files()
+    assert update_archive(archive_trades(records(spark, first)), path).count() == 3
+    assert files() == before
+    got = update_archive(archive_trades(records(spark, later)), path)
+    assert sorted((r.price, r.copies) for r in got.collect()) == [(5, 1), (6, 2), (7, 1), (8, 1)]
+    assert before < files() and len({f.split("/day=")[1][:10] for f in files() - before}) == 2
+    # Days that the log no longer holds stay.
+    assert update_archive(archive_trades(records(spark, first[:1])), path).count() == 4
+
+
+def test_reenrichment_with_the_same_history_writes_once(spark, sf001, workdir):
+    assert dashboard_jobs.serving_reenrich_job(spark, sf001, f"{workdir}/puts").count() > 0
+    files = spark.read.parquet(f"{workdir}/puts").inputFiles()
+    assert dashboard_jobs.serving_reenrich_job(spark, sf001, f"{workdir}/puts").isEmpty()
+    assert sorted(spark.read.parquet(f"{workdir}/puts").inputFiles()) == sorted(files)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tickstream.operators.views import dashboard_views
 from tickstream.plans.metrics_jobs import dimension_of, enriched_metrics
 from tickstream.session import run_folder
 from tickstream.sinks.serving_table import VersionedTable
-from tickstream.sinks.tables import write_table
+from tickstream.sinks.tables import read_if_written, write_partition, write_table
 from tickstream.sources import tables
 
 
@@ -48,11 +50,21 @@ def log_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(distribution, allowMissingColumns=True))
 
 
-def serving_reenrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the asset list's changed names and risk tiers to stored rows, as puts that
-    extend the table's history, and return what was written per row key."""
+def serving_reenrich_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the asset list's changed names and risk tiers to stored rows, and return what was
+    written per row key.
+
+    They are puts, kept at ``path`` (or in a new folder), which extend the table's history: a
+    second run with the same path finds them there and writes nothing.
+    """
+    path, run = path or f"{run_folder(spark, 'reenrich')}/metric_puts", uuid.uuid4().hex
     puts, dim = tables.metric_puts(spark, data_dir), dimension_of(spark, data_dir)
+    added = read_if_written(spark, path, tables.METRIC_PUTS_SCHEMA)
+    if added is not None:
+        puts = puts.unionByName(added.select(*puts.columns))
     changes = changed_metadata(serving.serving_current(puts), dim.table, dim.bytes)
-    written = write_table(metadata_puts(changes, puts),
-                          f"{run_folder(spark, 'reenrich')}/metric_puts")
-    return written.select("row_key", *[cell(F.col("cells"), c).alias(c) for c in OPTIONAL_CELLS])
+    new = metadata_puts(changes, puts)
+    write_partition(new, path, run=run)
+    written = read_if_written(spark, f"{path}/run={run}", new.schema)
+    return (new.limit(0) if written is None else written).select(
+        "row_key", *[cell(F.col("cells"), c).alias(c) for c in OPTIONAL_CELLS])

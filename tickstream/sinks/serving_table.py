@@ -42,10 +42,6 @@ class VersionedTable:
         self.struct = spark.createDataFrame([], schema).schema
         self.columns = self.struct.fieldNames()
 
-    def _read(self, path: str) -> DataFrame | None:
-        return read_if_written(self.spark, path, f"{self.schema}, {DELETED} boolean, {_WRITE}",
-                               self.path)
-
     def upsert(self, rows: DataFrame, batch: int = 0, deleted: bool | str = False,
                writer: str | None = None) -> None:
         """Write ``rows`` as the latest version, in the order of their keys.
@@ -55,8 +51,6 @@ class VersionedTable:
         write. ``deleted`` is a constant or the name of a boolean column marking tombstones.
         Columns of the schema that ``rows`` lacks are written as NULL.
         """
-        if writer and self._read(f"{self.path}/writer={writer}/batch={int(batch)}") is not None:
-            return
         cols = [F.col(f.name) if f.name in rows.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in self.struct.fields]
         flag = F.col(deleted) if isinstance(deleted, str) else F.lit(bool(deleted))
@@ -67,9 +61,9 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """Every row ever written, with its write and its ``deleted`` flag."""
-        found = self._read(self.path)
-        return found if found is not None else self.spark.createDataFrame(
-            [], f"{self.schema}, {DELETED} boolean, {_WRITE}")
+        schema = f"{self.schema}, {DELETED} boolean, {_WRITE}"
+        found = read_if_written(self.spark, self.path, schema)
+        return found if found is not None else self.spark.createDataFrame([], schema)
 
     def merged(self, history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current row of every live key of ``history``: one shuffle on the key, partial

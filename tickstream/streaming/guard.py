@@ -53,10 +53,8 @@ class GuardedTrades:
             write_partition(batch.where(ahead), f"{self.path}/held", batch_id=number)
             due = self._table(spark, "held").where(
                 (F.col("batch_id") < number) & (date > before) & (date <= now)).drop("batch_id")
-            written = f"{self.path}/trades/batch_id={number}"
-            if read_if_written(spark, written, TRADES_SCHEMA) is None:
-                write_partition(batch.where(~ahead).unionByName(due), f"{self.path}/trades",
-                                batch_id=number)
+            write_partition(batch.where(~ahead).unionByName(due), f"{self.path}/trades",
+                            batch_id=number)
             write_partition(spark.createDataFrame([(now,)], "now_us bigint").coalesce(1),
                             f"{self.path}/clock", batch_id=number)
         finally:

@@ -189,7 +189,6 @@ class ViewRefresher:
             if snapshot.count() == SNAPSHOT_LIMIT:
                 self._bound = bound
             for name, view in views.dashboard_views(snapshot, now).items():
-                # A replayed batch takes the place of what it wrote before.
                 write_partition(view.coalesce(1), f"{self.path}/{name}", batch_id=int(batch_id))
         finally:
             snapshot.unpersist()

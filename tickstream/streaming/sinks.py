@@ -83,7 +83,7 @@ class UpsertBatches:
 
 class PutHistory:
     """Writes each micro-batch as puts, one per row, to the table at ``path``, in the form that
-    a key-value store exports them in. A replayed batch takes the place of what it wrote."""
+    a key-value store exports them in. A replayed batch changes nothing."""
 
     def __init__(self, path: str, family: str = "m"):
         self.path = path
