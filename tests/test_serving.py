@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickstream.functions.cells import encode_cells
 from tickstream.operators import serving, views
 from tickstream.sinks.serving_table import VersionedTable
+from tickstream.sources.log import landed_puts_stream
+from tickstream.streaming.live_puts import read_live_puts, start_live_puts
 
 from tests.helpers import T0
 
@@ -220,3 +222,22 @@ def test_absent_columns_have_defaults(spark):
         assert (row.pop("row_key"), row.pop("symbol")) == ("A#1", "UNKNOWN")
         assert set(row.values()) == {None}
         assert views.chart_rows(snapshot).isEmpty()
+
+
+def test_live_table_is_the_same_for_any_order_of_arrival(spark, workdir):
+    puts = [put("AAA", 10, "1", ts_s=1, batch=1, risk_tier="High"), put("AAA", 10, "2", ts_s=3, batch=2),
+            put("AAA", 10, "9", ts_s=2, batch=3, asset_name="Alpha"), put("BBB", 10, "5", ts_s=1, batch=1),
+            ("CCC#1", at(4), 1, {})]
+    want = {r.row_key: (r.put_ts, r.cells)
+            for r in serving.compact_puts(spark.createDataFrame(puts, PUTS_SCHEMA)).collect()}
+    assert want[puts[0][0]][1]["m:avg_price"] == "2" and len(want) == 3
+    for name, order in {"a": [0, 1, 2, 3, 4], "b": [1, 4, 0, 0, 3, 2]}.items():
+        folder = f"{workdir}/{name}"
+        # Each put is a batch of its own, after a restart.
+        for i in order:
+            (spark.createDataFrame([puts[i]], PUTS_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{folder}/puts"))
+            start_live_puts(landed_puts_stream(spark, f"{folder}/puts"), f"{folder}/table",
+                            state_partitions=2).awaitTermination()
+        got = read_live_puts(spark, f"{folder}/table")
+        assert {r.row_key: (r.put_ts, r.cells) for r in got.collect()} == want

@@ -50,6 +50,12 @@ def compact_puts(puts: DataFrame) -> DataFrame:
     per_cell = (exploded.groupBy("row_key", "name")
                 .agg(F.max_by("value", "put_ts").alias("value"),
                      F.max("put_ts").alias("put_ts")))
+    return cells_by_key(per_cell)
+
+
+def cells_by_key(per_cell: DataFrame) -> DataFrame:
+    """One put per row key from one row per cell (row_key, name, value, put_ts). A NULL name
+    stands for a put without cells."""
     entry = F.when(F.col("name").isNotNull(), F.struct("name", "value"))
     return (per_cell.groupBy("row_key")
             .agg(F.max("put_ts").alias("put_ts"),

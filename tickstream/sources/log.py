@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tickstream.sources.tables import FEED_FRAMES_SCHEMA, TRADE_RECORDS_SCHEMA
+from tickstream.sources.tables import (FEED_FRAMES_SCHEMA, METRIC_PUTS_SCHEMA,
+                                       TRADE_RECORDS_SCHEMA)
 
 # The ASCII record separator. JSON text may hold line breaks between its parts, but never this.
 FRAME_END = "\x1e"
@@ -52,6 +53,13 @@ def landed_frames_stream(spark: SparkSession, path: str, max_files_per_trigger:
             .parquet(path))
 
 
+def landed_puts_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                       ) -> DataFrame:
+    """Stream puts of the serving table landed as Parquet files."""
+    return _files_per_trigger(spark.readStream.schema(METRIC_PUTS_SCHEMA),
+                              max_files_per_trigger).parquet(path)
+
+
 def frame_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
     """Feed frames from text files, each followed by ``FRAME_END``: one ``frame`` per message,
