@@ -119,7 +119,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return None
     features = written_out(map_texts(docs, [], text_col, {"features": "array<double>"},
                                      lambda: lambda text: (describe(text)[1],)))
-    some = features.orderBy(F.rand(7)).limit(sample_rows).collect()
+    # About as many rows as the labelled sample may have, however many documents there are.
+    some = features.where(F.rand(7) * features.count() < sample_rows).collect()
     return fit_positive_unlabelled(
         rows[marks == 1], np.array([r.features for r in some]), float((marks == 1).mean()),
         lambda model: _over_all(features, model))
