@@ -63,15 +63,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickstream/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
-
-
 _SHIPPED: set[int] = set()
 
 
