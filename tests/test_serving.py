@@ -11,6 +11,7 @@ from tickstream.functions.cells import encode_cells
 from tickstream.operators import serving, views
 from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sources.log import landed_puts_stream
+from tickstream.streaming.live_board import read_live_board, start_live_board
 from tickstream.streaming.live_puts import read_live_puts, start_live_puts
 
 from tests.helpers import T0
@@ -241,3 +242,24 @@ def test_live_table_is_the_same_for_any_order_of_arrival(spark, workdir):
                             state_partitions=2).awaitTermination()
         got = read_live_puts(spark, f"{folder}/table")
         assert {r.row_key: (r.put_ts, r.cells) for r in got.collect()} == want
+
+
+def test_live_board_takes_back_what_a_put_revises(spark, workdir):
+    first, last = put("AAA", 10, "1", ts_s=1), put("AAA", 30, "3", ts_s=1, anomaly="true")
+    moved = (last[0], at(5), 2, {"m:symbol": "BBB"})
+    unpriced = (first[0], at(6), 3, {"m:avg_price": "oops"})
+    batches = [[first, put("AAA", 20, "2", ts_s=1), last], [first, moved], [unpriced],
+               [(last[0], at(4), 1, {"m:symbol": "CCC", "m:anomaly": "false"})]]
+    boards = []
+    for batch in batches:
+        (spark.createDataFrame(batch, PUTS_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{workdir}/puts"))
+        start_live_board(landed_puts_stream(spark, f"{workdir}/puts"), f"{workdir}/board",
+                         state_partitions=2).awaitTermination()
+        boards.append({r.symbol: (r.windows, r.anomalies, r.first_price, r.latest_price,
+                                  r.price_change)
+                       for r in read_live_board(spark, f"{workdir}/board").collect()})
+    assert boards == [{"AAA": (3, 1, 1.0, 3.0, 2.0)},
+                      {"AAA": (2, 0, 1.0, 2.0, 1.0), "BBB": (1, 1, 3.0, 3.0, 0.0)},
+                      {"AAA": (2, 0, 2.0, 2.0, 0.0), "BBB": (1, 1, 3.0, 3.0, 0.0)},
+                      {"AAA": (2, 0, 2.0, 2.0, 0.0), "BBB": (1, 0, 3.0, 3.0, 0.0)}]

@@ -21,6 +21,17 @@ SNAPSHOT_COLUMNS = ["row_key", "symbol", "window_end_ms", "event_time", "avg_pri
                     "asset_name", "risk_tier"]
 
 
+def put_cells(puts: DataFrame, names: list[str]) -> DataFrame:
+    """``puts`` with the named cells as text columns: row_key, put_ts, one column per cell, NULL
+    where the put has none. The family before a cell's name does not matter."""
+    # Families are cut off once per put; the generator of one row keeps it that way.
+    named = F.transform(F.map_entries("cells"), lambda e: F.struct(
+        F.regexp_replace(e["key"], "^[^:]*:", "").alias("name"), e["value"].alias("value")))
+    entries = puts.select("row_key", "put_ts", F.explode(F.array(named)).alias("entries"))
+    cell = lambda q: F.get(F.filter("entries", lambda e: e["name"] == q), F.lit(0))["value"]
+    return entries.select("row_key", "put_ts", *[cell(q).alias(q) for q in names])
+
+
 def serving_current(puts: DataFrame) -> DataFrame:
     """Current version of every row key: row_key plus one text column per cell.
 
@@ -28,12 +39,7 @@ def serving_current(puts: DataFrame) -> DataFrame:
     One shuffle on row_key, with partial aggregation before it; repeated identical puts
     change nothing. An empty history gives no rows.
     """
-    # Families are cut off once per put; the generator of one row keeps it that way.
-    named = F.transform(F.map_entries("cells"), lambda e: F.struct(
-        F.regexp_replace(e["key"], "^[^:]*:", "").alias("name"), e["value"].alias("value")))
-    entries = puts.select("row_key", "put_ts", F.explode(F.array(named)).alias("entries"))
-    cell = lambda q: F.get(F.filter("entries", lambda e: e["name"] == q), F.lit(0))["value"]
-    cells = entries.select("row_key", "put_ts", *[cell(q).alias(q) for q in ALL_CELLS])
+    cells = put_cells(puts, ALL_CELLS)
     latest = [F.max_by(q, F.when(F.col(q).isNotNull(), F.col("put_ts"))).alias(q)
               for q in ALL_CELLS]
     return cells.groupBy("row_key").agg(*latest).select(*CURRENT_COLUMNS)

@@ -58,6 +58,18 @@ FROM snap GROUP BY symbol"""
 
 _CHART = "event_time IS NOT NULL AND avg_price IS NOT NULL AND NOT isnan(avg_price)"
 
+_POINT = "(event_time, row_key)"
+
+SYMBOL_BOARD_SQL = _WHOLE + f""",
+prices AS (SELECT symbol, arg_min(avg_price, {_POINT}) AS first_price,
+                  arg_max(avg_price, {_POINT}) AS latest_price, max(event_time) AS latest_event
+           FROM snap_t WHERE {_CHART} GROUP BY symbol),
+counts AS (SELECT symbol, count(*) AS windows, count(*) FILTER (WHERE anomaly = 'true') AS anomalies
+           FROM snap WHERE symbol IS NOT NULL GROUP BY symbol)
+SELECT symbol, windows, anomalies, latest_event, latest_price, first_price,
+       latest_price - first_price AS price_change
+FROM counts LEFT JOIN prices USING (symbol)"""
+
 
 def _trend(base: str, horizon: bool) -> str:
     cond = _CHART + (" AND event_us >= (SELECT now_us FROM now_t) - 120000000" if horizon else "")

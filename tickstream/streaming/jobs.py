@@ -28,6 +28,7 @@ from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sinks.tables import write_partition
 from tickstream.streaming.sinks import BatchCounter, UpsertBatches
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SYMBOL_COUNTS_SCHEMA = "symbol string, trades bigint"
 
 
@@ -45,35 +46,40 @@ def metrics_stream(records: DataFrame, dim: Dimension | None,
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, n: int | None):
-    """Temporarily set the shuffle partitions a new query's state store is created with."""
-    if not n:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def _state_settings(spark: SparkSession, partitions: int | None, many_states: bool):
+    """Temporarily set what a new query's state store is created with: its partitions, and the
+    store that holds several states per step."""
+    wanted = {}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    if many_states:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    old = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
 
 
 def run(writer, spark: SparkSession, name: str, checkpoint: str, available_now: bool = True,
-        processing_time: str | None = None, state_partitions: int | None = None
-        ) -> StreamingQuery:
+        processing_time: str | None = None, state_partitions: int | None = None,
+        many_states: bool = False) -> StreamingQuery:
     """Start ``writer`` as query ``name`` with ``checkpoint``.
 
     ``available_now`` processes what is available in as many batches as the source's
     per-trigger limit allows and stops; otherwise micro-batches run back to back or every
-    ``processing_time``. Returns the running query.
+    ``processing_time``. ``many_states`` is for queries with stateful processors of their own.
+    Returns the running query.
     """
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with _state_partitions(spark, state_partitions):
+    with _state_settings(spark, state_partitions, many_states):
         return writer.start()
 
 
