@@ -1,12 +1,14 @@
-"""Personal data in texts: patterns propose spans, checksums confirm them, and words
+"""Personal data and secrets in texts: patterns propose spans, checksums confirm them, and words
 nearby adjust the score of those that no checksum settles."""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -90,20 +92,58 @@ class Scored:
         return True
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+
 class Account(Scored):
+    """Account numbers. The country tells the length, so that text may follow."""
+
+    def spans(self, text: str) -> Iterator[Span]:
+        for m in self.pattern.finditer(text):
+            rest = _REST_OF_IBAN.get(m.group(1))
+            whole = rest and rest.match(text, m.end())
+            if whole and mod97(text[m.start():whole.end()].replace(" ", "")):
+                yield m.start(), whole.end()
+
+
+#: What follows the country and the check digits: groups of four, with or without spaces.
+_REST_OF_IBAN = {country: re.compile(
+    r"(?: ?[A-Z0-9]{4}){%d}" % (length // 4 - 1)
+    + (r" ?[A-Z0-9]{%d}" % (length % 4) if length % 4 else "") + r"(?![A-Za-z0-9])")
+    for country, length in IBAN_LENGTHS.items()}
+
+
+class ShortCard(Scored):
+    def confirmed(self, found: str) -> bool:
+        return luhn("".join(_DIGITS.findall(found)))
+
+
+class Secret(Scored):
     def confirmed(self, found: str) -> bool:
-        return mod97(found.replace(" ", ""))
+        return bool(_DIGITS.search(found)) and not found.isdigit()
 
 
 def _any_of(*words: str) -> re.Pattern:
     return re.compile(r"\b(?:" + "|".join(words) + r")\b", re.IGNORECASE)
 
 
+_CREDENTIAL = _any_of(r"(?:\w+_)?(?:key|token|secret|password|passwd|pwd|credentials?)",
+                      "apikey", "bearer")
 #: Settled by form and checksum alone, in the order in which spans are listed.
 PROVEN = {"email": emails, "ip": ips, "card": cards, "phone": phones}
 SCORED = {
-    "iban": Account(re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-                    1.0, _any_of("iban")),
+    "iban": Account(re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])"), 1.0, _any_of("iban")),
+    # Cards of 14 and 15 digits. One number in ten passes the checksum by chance.
+    "short_card": ShortCard(
+        re.compile(r"(?<![0-9])[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}(?![0-9])"),
+        0.5, _any_of("card", "credit", "amex", "american express", "diners", "karte", "carte",
+                     "tarjeta")),
     "national_phone": Scored(
         re.compile(r"(?<![+0-9)] )(?<![+0-9.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3}[ .-]?[0-9]{3,4}\b"),
         0.5, _any_of("phone", "tel", "telephone", "call", "mobile", "fax", "telefon", "téléphone",
@@ -111,17 +151,34 @@ SCORED = {
     "national_id": Scored(
         re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
         0.5, _any_of("ssn", "social security", "national id", "tax id")),
+    # Letters and digits without a space, where a word before them says what they are.
+    "secret": Secret(re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"),
+                     0.5, _CREDENTIAL),
+    "private_key": Scored(re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"),
+                          1.0, _CREDENTIAL),
 }
 
 
+def _clear_of(spans: list[Span]) -> Callable[[Span], bool]:
+    """A test of whether a span touches none of ``spans``, in a search by halves."""
+    spans = sorted(spans)
+    starts = [start for start, _ in spans]
+    ends = list(accumulate((end for _, end in spans), max))
+
+    def clear(span: Span) -> bool:
+        before = bisect_left(starts, span[1])
+        return not before or ends[before - 1] <= span[0]
+
+    return clear
+
+
 def find_spans(text: str) -> dict[str, list[Span]]:
     """Spans by kind, in code points, the end left out. Kinds are searched separately; a
     scored span that touches a proven one is dropped."""
     found = {kind: list(search(text)) for kind, search in PROVEN.items()}
-    proven = [s for spans in found.values() for s in spans]
+    clear = _clear_of([s for spans in found.values() for s in spans])
     for kind, search in SCORED.items():
-        found[kind] = [(a, b) for a, b in search.spans(text)
-                       if not any(a < d and c < b for c, d in proven)]
+        found[kind] = list(filter(clear, search.spans(text)))
     return found
 
 
