@@ -50,8 +50,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1),
 
 
 def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """Slots of the training order: ``slot``, ``source_no``, ``block`` and ``words``, the
-    number of the block's words that the slot takes."""
+    """Slots of the training order: ``slot``, ``source_no``, ``block``, ``pass``, how often the
+    source was gone through before, and ``words``, the number of the block's words that the
+    slot takes."""
     spark = targets.sparkSession
     size, goal = F.col("source_size"), F.round("target").cast("bigint")
     blocks = F.ceil(size / block_words)
@@ -78,7 +79,7 @@ def _schedule(targets: DataFrame, block_words: int) -> DataFrame:
     last_pass = F.expr("rank div blocks = goal div source_size")
     return (points.join(cells, "cell").where("point >= begin and point < end")
             .withColumn("rank", rank).withColumn("block", block)
-            .select("slot", "source_no", "block",
+            .select("slot", "source_no", "block", F.expr("rank div blocks").alias("pass"),
                     F.when(last_pass, left(F.col("rest"))).otherwise(left(size)).alias("words")))
 
 
@@ -109,7 +110,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     Sizes, one row per row of ``docs``: ``row``, ``id``, ``source``, ``size`` in words,
     ``source_no``, ``source_size``, ``target``. The mix, in training order by ``slot``:
-    ``row`` of the document, ``from_word`` and ``n_words``, the stretch of it to take.
+    ``row`` of the document, ``from_word`` and ``n_words``, the stretch of it to take, and
+    ``pass``, 0 or 1.
 
     A source takes its target to the word, and no word is taken more than twice. NULL and
     empty texts have no words and are never taken; NULL sources form one source; repeated
@@ -136,7 +138,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     mix = (_schedule(targets, block_words).join(pieces, ["source_no", "block"])
            .where(end > F.col("a"))
            .select("slot", "row", (F.col("a") - F.col("begin")).alias("from_word"),
-                   (end - F.col("a")).alias("n_words")))
+                   (end - F.col("a")).alias("n_words"), "pass"))
     return sizes, mix
 
 
@@ -144,3 +146,18 @@ def taken_words(sizes: DataFrame, mix: DataFrame) -> DataFrame:
     """``sizes`` with ``taken``, the words that the mix takes of each row, repeats counted."""
     taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return sizes.join(taken, "row", "left").fillna(0, ["taken"])
+
+
+def whole_copies(sizes: DataFrame, mix: DataFrame) -> DataFrame:
+    """The mix in whole documents: ``id`` and ``slots``, one for each copy of the document to
+    take, none to two. A copy stands where the mix first takes the document in that pass.
+
+    The words taken are rounded to whole documents. Rows of one id are taken equally often.
+    """
+    first = [F.min(F.when(F.col("pass") == n, F.col("slot"))).alias(f"slot_{n}") for n in (0, 1)]
+    taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"), *first)
+    times = F.round(F.expr("sum(taken) / sum(size)")).cast("int")
+    return (sizes.where("size > 0").join(taken, "row", "left").groupBy("id")
+            .agg(F.coalesce(times, F.lit(0)).alias("times"),
+                 F.array(F.min("slot_0"), F.min("slot_1")).alias("slots"))
+            .select("id", F.slice("slots", F.lit(1), F.col("times")).alias("slots")))
