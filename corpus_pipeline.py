@@ -37,14 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes its words, rounded to whole documents. Those
-    without words are not taken."""
-    sizes, mix = mixing.mix_sources(docs)
-    times = (mixing.taken_words(sizes, mix).groupBy("id")
-             .agg(F.round(F.expr("sum(taken) / nullif(sum(size), 0)")).cast("int").alias("__times"))
-             .where("__times > 0").withColumnRenamed("id", "__id"))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("__id")))
-            .withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
+    """Each document as often as the mix takes its words, rounded to whole documents, in the
+    order of the mix. Documents without words are not taken."""
+    copies = (mixing.whole_copies(*mixing.mix_sources(docs))
+              .select(F.col("id").alias("__id"), F.explode("slots").alias("__slot")))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+            .repartitionByRange("__slot", "__id").sortWithinPartitions("__slot", "__id")
             .select(*docs.columns))
 
 
