@@ -284,6 +284,22 @@ def test_the_mix_takes_each_source_to_its_target(spark):
     half = [s for _, s in slots[:len(slots) // 2]]
     for s, n in Counter(s for _, s in slots).items():
         assert abs(half.count(s) - n / 2) <= 3
+    copies = {r.id: r.slots for r in mixing.whole_copies(sizes, mix).collect() if r.slots}
+    words, size, first = Counter(), Counter(), {}
+    for r in taken:
+        words[r.id] += r.taken
+        size[r.id] += r.size
+    for r in mix.where("pass = 0").join(sizes, "row").collect():
+        first[r.id] = min(r.slot, first.get(r.id, r.slot))
+    for i in size:
+        slots = copies.get(i, [])
+        assert abs(len(slots) * size[i] - words[i]) <= size[i] / 2
+        assert slots[:1] == ([first[i]] if slots else []) and None not in slots
+    mixed = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    rows_of = Counter(i for i, *_ in rows)
+    assert Counter(mixed) == Counter({i: len(slots) * rows_of[i] for i, slots in copies.items()})
+    firsts = [min(copies[i]) for i in dict.fromkeys(mixed)]
+    assert firsts == sorted(firsts)
     empty, none = mixing.mix_sources(docs.limit(0))
     assert mixing.taken_words(empty, none).count() == 0
 
