@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.lineage import written_out
+from tickstream.session import run_folder
+from tickstream.sinks.tables import write_table
 
 _WORD, _SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
 _GAP = r"[\x20\x09\x0B-\x0D]"
@@ -86,9 +88,12 @@ def covered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per text with repeated windows: id, text hash and ``runs``, the merged stretches of
     covered lines as (first, end) with the end left out."""
     windows = _windows(docs, id_col, text_col)
-    repeated = (windows.groupBy("window")
-                .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    # As a table of known size, few repeated windows are broadcast, and one that a large part
+    # of the texts has is split over tasks.
+    repeated = write_table(windows.groupBy("window")
+                           .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+                           .where("n > 1").drop("n"),
+                           run_folder(docs.sparkSession, "repeated_windows"))
     later = (windows.join(repeated, "window")
              .where(F.col("again") | (F.col("id") > F.col("first_id"))))
     starts = later.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("start")).alias("s"))
