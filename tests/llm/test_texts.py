@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickstream.llm import byte_bpe, pii, quality_classifier, quality_rules, token_files
 from tickstream.llm.text_stats import describe
@@ -222,6 +223,21 @@ def test_fitting_without_good_labels(spark):
     assert quality_rules.fit_rules(docs, labels) is None
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    ids = spark.range(21_000).select(F.col("id").alias("doc_id"))
+    # Made-up texts. The few bad ones come last by the hash of their id, so that a part of the
+    # labelled documents in that order would hold none of them.
+    last = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(40).collect()]
+    bad = F.col("doc_id").isin(last)
+    words = F.expr("concat_ws(' ', transform(sequence(1, 12 + doc_id % 9), i -> concat('w', i * doc_id)))")
+    docs = ids.select("doc_id", F.when(bad, F.translate(words, "w", "#")).otherwise(words).alias("text"))
+    forest = quality_rules.fit_rules(docs, ids.select("doc_id", (~bad).cast("int").alias("quality")))
+    judged = quality_rules.apply_rules(docs, forest).groupBy(bad.alias("bad")).agg(
+        F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.bad: r.kept for r in judged.collect()}
+    assert kept[True] == 0 and kept[False] > 0.98
+
+
 def test_a_small_sample_of_unlabelled_text_fits_like_all_of_it():
     rng = np.random.default_rng(8)
     good, bad = rng.normal(0, 1, (500, 3)), rng.normal(1.5, 1, (3000, 3))
