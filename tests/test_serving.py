@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tickstream.functions.cells import encode_cells
 from tickstream.operators import serving, views
 from tickstream.sinks.serving_table import VersionedTable
 from tickstream.sources.log import landed_puts_stream
-from tickstream.streaming.live_board import read_live_board, start_live_board
+from tickstream.streaming.live_board import DayTotals, read_live_board, start_live_board
 from tickstream.streaming.live_puts import read_live_puts, start_live_puts
 
 from tests.helpers import T0
@@ -263,3 +264,46 @@ def test_live_board_takes_back_what_a_put_revises(spark, workdir):
                       {"AAA": (2, 0, 1.0, 2.0, 1.0), "BBB": (1, 1, 3.0, 3.0, 0.0)},
                       {"AAA": (2, 0, 2.0, 2.0, 0.0), "BBB": (1, 1, 3.0, 3.0, 0.0)},
                       {"AAA": (2, 0, 2.0, 2.0, 0.0), "BBB": (1, 0, 3.0, 3.0, 0.0)}]
+
+
+class CountedState:
+    """A list or a value held in memory that counts how often it is called."""
+
+    def __init__(self):
+        self.held, self.calls = None, 0
+
+    def get(self):
+        self.calls += 1
+        return self.held
+
+    def update(self, value):
+        self.calls += 1
+        self.held = value
+
+    def appendList(self, values):
+        self.update([*(self.held or []), *values])
+
+    put = update
+
+
+def test_a_batch_reaches_a_day_of_prices_in_a_few_calls():
+    made = []
+
+    class Handle:
+        def getValueState(self, *_):
+            made.append(CountedState())
+            return made[-1]
+
+        getListState = getMapState = getValueState
+
+    day, change = DayTotals(), Row("row_key", "added", "at_us", "price", "anomalous")
+    day.init(Handle())
+    for batch in range(6):
+        before = sum(s.calls for s in made)
+        revised = [change(f"k{i}", False, i, 1.0 + batch, 0) for i in range(500) if batch]
+        day.handleInputRows(None, revised + [change(f"k{i}", True, i, 2.0 + batch, 0)
+                                             for i in range(500)], None)
+        assert sum(s.calls for s in made) - before <= 5
+    day.handleInputRows(None, [change("k499", False, 499, 7.0, 0)], None)
+    prices, totals = (s.held for s in made)
+    assert totals == (499, 0, (0, "k0", 7.0), (498, "k498", 7.0), 499) and len(prices) == 499

@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import ValueState
 
 from tickstream.functions.epoch import millis_to_timestamp
 from tickstream.functions.numbers import parse_decimal, parse_integer
@@ -28,57 +27,74 @@ from tickstream.streaming.jobs import run
 CELLS = ["symbol", "window_end_ms", "avg_price", "anomaly"]
 _DAY_US = 86_400_000_000
 
+#: Rows are looked up in so many groups, as every group of a batch has a cost of its own.
+_GROUPS = 4096
+#: A day's list of changed prices is cleaned up when it is twice as long as the day, and this long.
+_LEAST_CLEANED = 1000
+
 Change = Row("row_key", "added", *CELLS)
 _CHANGE = "row_key string, added boolean, " + ", ".join(f"{c} string" for c in CELLS)
 #: A price with its place in the order of time, where row keys decide between equal times.
 _POINT = "struct<at_us:bigint,row_key:string,price:double>"
-_TOTALS = f"windows bigint, anomalies bigint, first {_POINT}, latest {_POINT}"
+_TOTALS = (f"windows bigint, anomalies bigint, first {_POINT}, latest {_POINT}, "
+           "listed bigint")
 
 
-def _held(state: ValueState) -> tuple | None:
-    """The state's value as plain tuples, which can be written back, unlike nested rows."""
-    if state.exists():
-        return tuple(tuple(x) if isinstance(x, Row) else x for x in state.get())
-    return None
+def _later(a: tuple | None, b: tuple | None) -> tuple | None:
+    return max(a, b) if a and b else a or b
 
 
 class RowChanges(StatefulProcessor):
     """Per row key: each cell's latest value and its time. Gives the row before a batch, not
-    ``added``, and after it, if they differ."""
+    ``added``, and after it, if they differ. Without a symbol there is no row to give."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.cells = handle.getValueState("cells", ", ".join(
-            f"{c} struct<put_us:bigint,value:string>" for c in CELLS))
+        self.cells = handle.getMapState("cells", "row_key string", ", ".join(
+            f"{c}_us bigint, {c} string" for c in CELLS))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = _held(self.cells) or (None,) * len(CELLS)
-        after = list(before)
-        for row in rows:
-            for i, cell in enumerate(CELLS):
-                if row[cell] is not None:
-                    put = (row["put_us"], row[cell])
-                    after[i] = max(after[i] or put, put)
-        self.cells.update(tuple(after))
-        shown, now = ([put and put[1] for put in cells] for cells in (before, after))
-        if shown != now:
-            yield Change(key[0], False, *shown)
-            yield Change(key[0], True, *now)
+        latest = {}
+        for _, row_key, put_us, *values in rows:
+            puts = [None if v is None else (put_us, v) for v in values]
+            latest[row_key] = [*map(_later, latest[row_key], puts)] if row_key in latest else puts
+        for row_key, puts in latest.items():
+            held = self.cells.getValue((row_key,)) or (None,) * (2 * len(CELLS))
+            before = [None if us is None else (us, v) for us, v in zip(held[::2], held[1::2])]
+            after = [*map(_later, before, puts)]
+            if after == before:
+                continue
+            self.cells.updateValue((row_key,), tuple(
+                x for put in after for x in put or (None, None)))
+            shown, now = ([put and put[1] for put in cells] for cells in (before, after))
+            if shown != now:
+                for added, values in ((False, shown), (True, now)):
+                    if values[0] is not None:
+                        yield Change(row_key, added, *values)
 
     def close(self) -> None:
         pass
 
 
+def _stays(pick: Callable, old: tuple | None, changed: dict) -> bool:
+    """Whether no other old price can have taken the place of ``old``."""
+    now = old and changed.get(old[1], old)
+    return not old or bool(now) and pick(now[:2], old[:2]) == now[:2]
+
+
 class DayTotals(StatefulProcessor):
     """Per symbol and day: the number of rows and anomalies, the first and the latest price, and
-    the prices they are chosen from. Only if a batch takes the first or latest price back are
-    the day's prices searched for the next one."""
+    a list of all changes of the prices they are chosen from. A batch adds to the list in one
+    go. It is read only if a batch takes the first or latest price back, or to clean it up."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.prices = handle.getMapState("prices", "row_key string", "at_us bigint, price double")
+        self.prices = handle.getListState("prices", "at_us bigint, row_key string, price double")
         self.totals = handle.getValueState("totals", _TOTALS)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        windows, anomalies, first, latest = _held(self.totals) or (0, 0, None, None)
+        # Plain tuples can be written back, unlike nested rows.
+        windows, anomalies, first, latest, listed = (
+            tuple(x) if isinstance(x, Row) else x
+            for x in self.totals.get() or (0, 0, None, None, 0))
         changed = {}
         for row in rows:
             sign = 1 if row["added"] else -1
@@ -89,25 +105,30 @@ class DayTotals(StatefulProcessor):
                     changed[row["row_key"]] = (row["at_us"], row["row_key"], row["price"])
                 else:
                     changed.setdefault(row["row_key"], None)
-        for row_key, point in changed.items():
-            if point:
-                self.prices.updateValue((row_key,), (point[0], point[2]))
-            elif self.prices.containsKey((row_key,)):
-                self.prices.removeKey((row_key,))
-        self.totals.update((windows, anomalies, self._outermost(min, first, changed),
-                            self._outermost(max, latest, changed)))
+        if changed:
+            self.prices.appendList([point or (None, row_key, None)
+                                    for row_key, point in changed.items()])
+            listed += len(changed)
+        if (listed > max(2 * windows, _LEAST_CLEANED) or not _stays(min, first, changed)
+                or not _stays(max, latest, changed)):
+            points = self._cleaned_up()
+            listed = len(points)
+        else:
+            points = [point for point in changed.values() if point]
+            points += [changed.get(old[1], old) for old in (first, latest) if old]
+        self.totals.update((windows, anomalies, *(
+            pick(points, key=lambda point: point[:2], default=None) for pick in (min, max)), listed))
         return iter(())
 
-    def _outermost(self, pick: Callable, old: tuple | None, changed: dict) -> tuple | None:
-        points = [point for point in changed.values() if point]
-        if old:
-            now = changed.get(old[1], old)
-            if now and pick(now[:2], old[:2]) == now[:2]:
-                points.append(now)
-            else:
-                points = [(at, row_key, price)
-                          for (row_key,), (at, price) in self.prices.iterator()]
-        return pick(points, key=lambda point: point[:2], default=None)
+    def _cleaned_up(self) -> list[tuple]:
+        """The day's current prices, which then are all that the list holds."""
+        latest = {row_key: (at_us, row_key, price) for at_us, row_key, price in self.prices.get()}
+        points = [point for point in latest.values() if point[0] is not None]
+        if points:
+            self.prices.put(points)
+        else:
+            self.prices.clear()
+        return points
 
     def close(self) -> None:
         pass
@@ -125,11 +146,12 @@ def start_live_board(puts: DataFrame, checkpoint: str, **run_options) -> Streami
     spark = puts.sparkSession
     ship_package(spark)
     changes = (put_cells(puts, CELLS).where("row_key IS NOT NULL AND put_ts IS NOT NULL")
-               .withColumn("put_us", F.unix_micros("put_ts")).drop("put_ts")
-               .groupBy("row_key").transformWithState(RowChanges(), _CHANGE, "Append", "None"))
+               .select(F.pmod(F.xxhash64("row_key"), F.lit(_GROUPS)).alias("part"), "row_key",
+                       F.unix_micros("put_ts").alias("put_us"), *CELLS)
+               .groupBy("part").transformWithState(RowChanges(), _CHANGE, "Append", "None"))
     price = parse_decimal(F.col("avg_price"))
     at_us = F.unix_micros(millis_to_timestamp(parse_integer(F.col("window_end_ms"))))
-    rows = (changes.where("symbol IS NOT NULL")
+    rows = (changes
             .select("row_key", "added", "symbol", price.alias("price"),
                     F.when(price.isNotNull() & ~F.isnan(price), at_us).alias("at_us"),
                     F.coalesce(F.col("anomaly") == "true", F.lit(False)).cast("int")
