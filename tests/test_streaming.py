@@ -363,6 +363,21 @@ def test_copies_count_once_and_future_trades_wait_for_their_time(spark, workdir)
         120: (4.0, 1), 130: (4.0, 1), 140: (4.0, 1), 410: (10.0, 2), 420: (10.0, 2), 430: (10.0, 2)}
 
 
+def test_the_guard_runs_no_batch_without_records(spark, workdir):
+    trades = GuardedTrades(f"{workdir}/guarded")
+    two_days = 2 * 86_400
+    for batch in ([(trade_json(1, 100), 2), (trade_json(two_days, 101), two_days)],
+                  [(trade_json(two_days, 101), two_days + 1), (trade_json(two_days + 2, 102), two_days + 2)]):
+        timed_records(spark, batch).write.mode("append").parquet(f"{workdir}/log")
+        q = start_guarded_trades(landed_log_stream(spark, f"{workdir}/log", None), trades,
+                                 f"{workdir}/ck", state_partitions=4)
+        q.awaitTermination()
+        assert [p.numInputRows for p in q.recentProgress if "addBatch" in p.durationMs] == [2]
+    # The copy is still recognised after the watermark has passed the first trade.
+    assert sorted(r.price for r in spark.read.parquet(f"{workdir}/guarded/trades").collect()) == [
+        100, 101, 102]
+
+
 def test_reports_outlast_those_that_spark_keeps(spark, workdir, reports):
     key = "spark.sql.streaming.numRecentProgressUpdates"
     spark.conf.set(key, 2)

@@ -82,5 +82,6 @@ def start_guarded_trades(records: DataFrame, trades: GuardedTrades, checkpoint:
     valid = clean_trades(records.select("*", digest), keep=["timestamp", "digest"])
     once = (valid.withWatermark("timestamp", copies_within)
             .dropDuplicatesWithinWatermark(["digest"]).drop("digest"))
+    # A batch without records would copy and scan a day's state and let no trade through.
     return run(once.writeStream.outputMode("append").foreachBatch(trades), records.sparkSession,
-               "guarded_trades", checkpoint, **run_options)
+               "guarded_trades", checkpoint, empty_batches=False, **run_options)

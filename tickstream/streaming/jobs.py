@@ -46,14 +46,17 @@ def metrics_stream(records: DataFrame, dim: Dimension | None,
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None, many_states: bool):
-    """Temporarily set what a new query's state store is created with: its partitions, and the
-    store that holds several states per step."""
+def _query_settings(spark: SparkSession, partitions: int | None, many_states: bool,
+                    empty_batches: bool):
+    """Temporarily set what a new query is created with: the partitions of its state store, the
+    store that holds several states per step, and whether batches without records run."""
     wanted = {}
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
     if many_states:
         wanted["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    if not empty_batches:
+        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     old = {key: spark.conf.get(key) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
@@ -66,20 +69,21 @@ def _state_settings(spark: SparkSession, partitions: int | None, many_states: bo
 
 def run(writer, spark: SparkSession, name: str, checkpoint: str, available_now: bool = True,
         processing_time: str | None = None, state_partitions: int | None = None,
-        many_states: bool = False) -> StreamingQuery:
+        many_states: bool = False, empty_batches: bool = True) -> StreamingQuery:
     """Start ``writer`` as query ``name`` with ``checkpoint``.
 
     ``available_now`` processes what is available in as many batches as the source's
     per-trigger limit allows and stops; otherwise micro-batches run back to back or every
     ``processing_time``. ``many_states`` is for queries with stateful processors of their own.
-    Returns the running query.
+    With ``empty_batches`` Spark adds a batch without records whenever the watermark has moved;
+    without, the next records' batch clears the state. Returns the running query.
     """
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with _state_settings(spark, state_partitions, many_states):
+    with _query_settings(spark, state_partitions, many_states, empty_batches):
         return writer.start()
 
 
