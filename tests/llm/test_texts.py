@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tickstream.llm import byte_bpe, pii, quality_classifier, quality_rules, token_files
@@ -52,6 +53,33 @@ def test_unit_encoder_equals_the_tokenizer_and_the_ranks(encoding):
                 text, add_special_tokens=False).ids == encoding.encode_ordinary(text), text
 
 
+def test_new_words_are_encoded_together(workdir):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.n_texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.n_texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    def encode(path):
+        encoder = token_files.UnitEncoder(path)
+        counted = encoder.tokenizer = Counted(encoder.tokenizer)
+        got = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+        assert got == counted.tokenizer.encode(text, add_special_tokens=False).ids
+        return counted.n_texts
+
+    words = [f"w{i}é" for i in range(1000)]
+    text = " ".join(words)
+    assert encode(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) <= 10
+    # Ids of whole words do not tell how many bytes they stand for.
+    whole = tokenizers.Tokenizer(tokenizers.models.WordLevel(
+        {w: i for i, w in enumerate(words)}, unk_token=words[0]))
+    whole.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    whole.save(f"{workdir}/words.json")
+    assert encode(f"{workdir}/words.json") > 999
+
+
 def test_packed_ids_come_back_whole_and_one_by_one():
     rng = np.random.default_rng(3)
     for n in (0, 1, 511, 512, 513, 5000):

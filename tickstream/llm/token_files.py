@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +83,7 @@ class UnitEncoder:
     """
 
     _UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+    _SPACED = re.compile(f"[{WHITE}]+[^{WHITE}]")
 
     def __init__(self, tokenizer_path: str, most: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -91,20 +92,44 @@ class UnitEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.most, self.known = most, {}
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte as one character.
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text, its ids as 32-bit little-endian numbers."""
         cut = [self._UNIT.findall(t) for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {u: struct.pack(f"<{len(c)}I", *c.ids) for u, c in zip(new, coded)}
-        room = len(self.known) < self.most
-        self.known |= fresh
-        whole = [b"".join(map(self.known.__getitem__, units)) for units in cut]
-        if not room:
-            for unit in fresh:
-                del self.known[unit]
-        return whole
+        units = list(chain.from_iterable(cut))
+        coded = list(map(self.known.get, units))
+        new = [i for i, c in enumerate(coded) if c is None]
+        fresh = self._encode_units({units[i] for i in new})
+        for i in new:
+            coded[i] = fresh[units[i]]
+        if len(self.known) < self.most:
+            self.known |= fresh
+        parts = iter(coded)
+        return [b"".join(islice(parts, len(c))) for c in cut]
+
+    def _encode_units(self, units: set[str]) -> dict[str, bytes]:
+        """The ids of each unit. Those of white space and a word are encoded as one text, which
+        takes less time than many short ones, and their ids are told apart by their bytes."""
+        spaced = list(filter(self._SPACED.match, units))
+        coded = {}
+        if spaced:
+            ids = np.array(self._ids(["".join(spaced)])[0], "<u4")
+            ends = np.cumsum([len(u.encode()) for u in spaced])
+            reached = np.cumsum(self.n_bytes[ids])
+            last = np.searchsorted(reached, ends)
+            # Other vocabularies do not add up; their units are encoded one by one.
+            if reached[-1] == ends[-1] and (reached[last] == ends).all():
+                stops, whole = (4 * (last + 1)).tolist(), ids.tobytes()
+                coded = {u: whole[a:b] for u, a, b in zip(spaced, [0, *stops], stops)}
+        rest = list(units - coded.keys())
+        return coded | {u: np.array(i, "<u4").tobytes() for u, i in zip(rest, self._ids(rest))}
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @cache
